@@ -25,16 +25,18 @@ def record_subject_counts(
     by: Sequence[str] = (DB,),
     person_col: str = "person_id",
     approximate: bool = False,
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
     """Rows (``n_rec``) and distinct non-NULL persons (``n_sub``) per key.
 
     The exact distinct count is planned by Spark as a two-level aggregation keyed on
     (key, person), so a hot key is spread over many tasks before the final merge.  With
-    ``approximate`` the person count is a HyperLogLog++ estimate with relative error ``rsd``.
+    ``approximate`` the person count is a mergeable HLL sketch estimate (2^lg_config_k buckets,
+    about 0.8% standard error at the default), built map-side with no shuffle on persons; small
+    groups stay in the sketch's exact list mode, so they are not undercounted by collisions.
     """
     if approximate:
-        n_sub = F.approx_count_distinct(person_col, rsd).cast("double")
+        n_sub = F.hll_sketch_estimate(F.hll_sketch_agg(person_col, lg_config_k)).cast("double")
     else:
         n_sub = F.count_distinct(F.col(person_col))
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rec"), n_sub.alias("n_sub"))

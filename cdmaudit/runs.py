@@ -166,7 +166,7 @@ def suppress_small_counts(spark: SparkSession, lake_dir: str, min_count: int = M
 def add_sex(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     periods = lake.table("observation_period").select(DB, "observation_period_id", "person_id")
-    return _add_sex(periods, lake.table("person"))
+    return _add_sex(periods, lake.table("person")).select(DB, "observation_period_id", "person_id", "sex")
 
 
 def person_periods(spark: SparkSession, lake_dir: str) -> DataFrame:

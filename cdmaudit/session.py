@@ -45,12 +45,11 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         except Exception:
             root = None
     if not root:
-        root = fallback
+        root = fallback or sc.getCheckpointDir()
     if not root and sc.master.startswith("local"):
         # Single-machine runs (tests, a laptop) have no shared folder; a fresh local one is
         # safe there because driver and executors share the disk.
         root = tempfile.mkdtemp(prefix="cdmaudit-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder (HDFS, object store) "

@@ -29,6 +29,7 @@ from cdmaudit.plans import profile as P
 from cdmaudit.schemas import CLINICAL_TABLES, DB, TABLE_COLUMNS, VOCABULARY_TABLES
 from cdmaudit.session import work_dir
 from cdmaudit.sources import fs, store
+from cdmaudit.sources.jdbc import JdbcLake
 from cdmaudit.sources.lake import Lake
 from cdmaudit.streaming import measurement_counts as S
 
@@ -53,11 +54,10 @@ def _pair(lake: Lake, old: str | None, new: str | None) -> tuple[str, str]:
 # --- sources ----------------------------------------------------------------------------------
 
 
-def open_release(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Rows and distinct persons of every table and release, read with declared types."""
-    lake = Lake(spark, lake_dir)
+def table_release_counts(lake, names) -> DataFrame:
+    """Rows and distinct non-NULL persons of each named table per release, as one union."""
     parts = []
-    for name in CLINICAL_TABLES + VOCABULARY_TABLES:
+    for name in names:
         t = lake.table(name)
         persons = F.count_distinct("person_id") if "person_id" in TABLE_COLUMNS[name] else F.lit(None)
         parts.append(
@@ -70,6 +70,28 @@ def open_release(spark: SparkSession, lake_dir: str) -> DataFrame:
     return out
 
 
+def open_release(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Rows and distinct persons of every table and release, read with declared types."""
+    return table_release_counts(Lake(spark, lake_dir), CLINICAL_TABLES + VOCABULARY_TABLES)
+
+
+def open_release_jdbc(
+    spark: SparkSession,
+    connections: dict[str, str],
+    properties: dict[str, str] | None = None,
+    tables: tuple[str, ...] = ("person", "measurement"),
+    schema: str | None = None,
+    rows_per_slice: int = 1_000_000,
+) -> DataFrame:
+    """``open_release`` over releases held in SQL databases, one JDBC URL per release label.
+
+    Fact tables are read in parallel person_id slices; the counts equal those of the same rows
+    read from files.
+    """
+    lake = JdbcLake(spark, connections, properties, schema=schema, rows_per_slice=rows_per_slice)
+    return table_release_counts(lake, tables)
+
+
 def optional_table(spark: SparkSession, lake_dir: str, name: str | None = "pregnancy_episode") -> DataFrame:
     present = P.optional_table_present(Lake(spark, lake_dir), name)
     return spark.createDataFrame([(name, present)], "table_name STRING, present BOOLEAN")

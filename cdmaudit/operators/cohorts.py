@@ -176,12 +176,12 @@ def defined_cohorts(
     """Cohorts from stored definitions: included concepts (with descendants where flagged) minus
     excluded ones (likewise), entered on the first qualifying event.
 
-    ``definitions`` is a small parameter table (one row per concept of a definition), so it is
-    broadcast into the hierarchy lookup.
+    ``definitions`` holds one row per concept of a definition.  It carries no broadcast hint:
+    Spark broadcasts it when its measured size is under the threshold (a parameter table built
+    on the driver always is) and shuffles it otherwise.
     """
     expanded = (
-        F.broadcast(definitions)
-        .join(
+        definitions.join(
             descendants.select(DB, F.col(ANCESTOR).alias("concept_id"), DESCENDANT),
             "concept_id",
         )
@@ -204,9 +204,10 @@ def defined_cohorts(
 def add_cohort_name(cohorts: DataFrame, settings: DataFrame) -> DataFrame:
     """Add ``cohort_name`` by cohort definition id; ids without a setting get NULL.
 
-    Settings hold one row per cohort definition, so they are broadcast.
+    Settings hold one row per cohort definition; Spark broadcasts them when their measured size
+    is under the threshold.
     """
-    out = cohorts.join(F.broadcast(settings), "cohort_definition_id", "left")
+    out = cohorts.join(settings, "cohort_definition_id", "left")
     return out.select(
         DB, "cohort_definition_id", "cohort_name", "subject_id", "cohort_start_date", "cohort_end_date"
     )

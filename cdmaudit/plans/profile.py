@@ -168,10 +168,13 @@ def fact_relationship(lake: Lake, min_count: int = MIN_COUNT) -> DataFrame:
     """Links per relationship concept with its name; empty when the lake has no such table."""
     if not lake.has("fact_relationship"):
         return empty_result(lake, "fact_relationship")
-    counts = lake.table("fact_relationship").groupBy(DB, "relationship_concept_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    named = add_concept(counts, lake.table("concept"), "relationship_concept_id")
+    return relationship_counts(lake.table("fact_relationship"), lake.table("concept"), min_count)
+
+
+def relationship_counts(links: DataFrame, concept: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Count links per release and relationship concept, then name the concept and mask."""
+    counts = links.groupBy(DB, "relationship_concept_id").agg(F.count(F.lit(1)).alias("n"))
+    named = add_concept(counts, concept, "relationship_concept_id")
     return suppress_small_counts(named.select(DB, "relationship_concept_id", "concept_name", "n"), ["n"], min_count)
 
 
@@ -192,6 +195,11 @@ def pregnancies(lake: Lake, table: str | None = "pregnancy_episode", min_count:
     episodes = typed(lake.raw(table), "pregnancy_episode")
     if lake.releases is not None and DB in episodes.columns:
         episodes = episodes.where(F.col(DB).isin(list(lake.releases)))
+    return pregnancy_endpoints(episodes, min_count)
+
+
+def pregnancy_endpoints(episodes: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Monthly episode starts and ends per release (``db``), masked."""
     counts = interval_endpoint_counts(episodes, "pregnancy_start_date", "pregnancy_end_date", month="date")
     return suppress_small_counts(counts.select(DB, "date", "n_start", "n_end"), ["n_start", "n_end"], min_count)
 

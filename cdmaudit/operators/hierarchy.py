@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdmaudit.schemas import DB
-from cdmaudit.session import checkpoint_root
+from cdmaudit.session import checkpoint_root, work_dir
+from cdmaudit.sources import fs
 
 ANCESTOR = "ancestor_concept_id"
 DESCENDANT = "descendant_concept_id"
@@ -71,3 +72,61 @@ def concept_descendants(
     # The closure is read by several consumers (code lists, cohort definitions); storing it once
     # also gives them a plain scan instead of the level-by-level union.
     return closed.unionByName(selves).checkpoint()
+
+
+def descendants_of(
+    seeds: DataFrame,
+    concept: DataFrame,
+    concept_relationship: DataFrame,
+    relationship_id: str = "Subsumes",
+) -> DataFrame:
+    """The descendants of some concepts only, with the fewest levels to each.
+
+    ``seeds`` has ``ancestor_concept_id`` and, optionally, ``db`` (else every release).  The
+    search runs breadth first from the seeds: each level joins the newest pairs to the edge list
+    and keeps only pairs not reached before, so a pair's level is its fewest levels, cycles end
+    the search, and the work grows with the seeds' descendants rather than the whole hierarchy.
+    Each level is written as a Parquet table under the shared checkpoint folder and read back,
+    which cuts the lineage and lets one level be read by several joins.  Each seed present in
+    the concept table is paired with itself at level 0.  Columns: db, ancestor, descendant,
+    min_levels_of_separation.
+    """
+    spark = concept.sparkSession
+    folder = work_dir(spark, "descendants")
+    keys = [DB, ANCESTOR] if DB in seeds.columns else [ANCESTOR]
+    seeds = seeds.select(*keys).distinct()
+    pair = [DB, ANCESTOR, DESCENDANT]
+
+    def stored(df: DataFrame, name: str):
+        path = fs.join(folder, name)
+        df.write.mode("overwrite").parquet(path)
+        return lambda: spark.read.parquet(path)
+
+    edges = stored(hierarchy_edges(concept_relationship, relationship_id), "edges")
+    level = stored(edges().join(seeds, keys, "left_semi").select(*pair), "level=1")
+    levels = [level]
+    while True:
+        f, e = level().alias("f"), edges().alias("e")
+        candidates = (
+            f.join(e, (F.col(f"f.{DB}") == F.col(f"e.{DB}")) & (F.col(f"f.{DESCENDANT}") == F.col(f"e.{ANCESTOR}")))
+            .select(F.col(f"f.{DB}").alias(DB), F.col(f"f.{ANCESTOR}"), F.col(f"e.{DESCENDANT}"))
+            .distinct()
+        )
+        for earlier in levels:
+            candidates = candidates.join(earlier(), pair, "left_anti")
+        step = stored(candidates, f"level={len(levels) + 1}")
+        if step().isEmpty():
+            break
+        levels.append(step)
+        level = step
+    selves = concept.select(DB, F.col("concept_id").alias(ANCESTOR)).join(seeds, keys, "left_semi").select(
+        DB, ANCESTOR, F.col(ANCESTOR).alias(DESCENDANT), F.lit(0).alias("min_levels_of_separation")
+    )
+    out = selves
+    for depth, read in enumerate(levels, start=1):
+        out = out.unionByName(read().withColumn("min_levels_of_separation", F.lit(depth)))
+    # A seed that the search reaches again through a cycle keeps its level-0 self pair only.
+    result = out.groupBy(*pair).agg(
+        F.min("min_levels_of_separation").cast("int").alias("min_levels_of_separation")
+    )
+    return stored(result, "closure")()

@@ -24,7 +24,7 @@ from cdmaudit.operators.counts import (
     suppress_small_counts,
     yearly_counts,
 )
-from cdmaudit.operators.hierarchy import concept_descendants
+from cdmaudit.operators.hierarchy import ANCESTOR, concept_descendants, descendants_of
 from cdmaudit.operators.intervals import interval_endpoint_counts, person_periods
 from cdmaudit.operators.lookup import add_concept, add_sex, vocabulary_counts
 from cdmaudit.schemas import DB, EVENT_TABLES, NULL_PROFILED_TABLES, RESULT_SCHEMAS
@@ -411,6 +411,17 @@ def descendants(lake: Lake) -> DataFrame:
     return concept_descendants(lake.table("concept"), lake.table("concept_relationship"))
 
 
+def descendants_of_roots(lake: Lake, seeds: DataFrame) -> DataFrame:
+    """The hierarchy below some concepts only (code-list roots, cohort definition concepts)."""
+    return descendants_of(seeds, lake.table("concept"), lake.table("concept_relationship"))
+
+
+def code_list_sets(lake: Lake) -> DataFrame:
+    concept = lake.table("concept")
+    desc = descendants_of_roots(lake, K.code_list_roots(concept))
+    return K.code_lists(concept, lake.table("concept_relationship"), desc)
+
+
 def domain_events(lake: Lake, domains=COHORT_DOMAINS) -> DataFrame:
     frames = [
         lake.table(t).select(DB, "person_id", F.col(c).alias("concept_id"), F.col(d).alias("event_date"))
@@ -423,19 +434,21 @@ def domain_events(lake: Lake, domains=COHORT_DOMAINS) -> DataFrame:
 
 
 def concept_cohorts(lake: Lake, desc: DataFrame | None = None, patterns=K.DEFAULT_SET_PATTERNS) -> DataFrame:
-    desc = desc if desc is not None else descendants(lake)
-    sets = K.select_concept_sets(
-        K.code_lists(lake.table("concept"), lake.table("concept_relationship"), desc), patterns
-    )
+    if desc is None:
+        sets = K.select_concept_sets(code_list_sets(lake), patterns)
+    else:
+        sets = K.select_concept_sets(
+            K.code_lists(lake.table("concept"), lake.table("concept_relationship"), desc), patterns
+        )
     return K.concept_cohorts(sets, domain_events(lake), lake.table("observation_period"))
 
 
 def defined_cohorts(lake: Lake, desc: DataFrame | None = None, definitions=K.DEFAULT_COHORT_DEFINITIONS) -> DataFrame:
-    desc = desc if desc is not None else descendants(lake)
+    defs = K.cohort_definitions(lake.spark, definitions)
+    if desc is None:
+        desc = descendants_of_roots(lake, defs.select(F.col("concept_id").alias(ANCESTOR)))
     events = domain_events(lake, (COHORT_DOMAINS[0],))
-    return K.defined_cohorts(
-        K.cohort_definitions(lake.spark, definitions), desc, events, lake.table("observation_period")
-    )
+    return K.defined_cohorts(defs, desc, events, lake.table("observation_period"))
 
 
 def named_defined_cohorts(lake: Lake, desc: DataFrame | None = None, names=K.DEFAULT_COHORT_NAMES) -> DataFrame:
@@ -543,9 +556,6 @@ class ReleaseProfile:
         def summary() -> DataFrame:
             return self._persisted("drugs", lambda: drug_exposure_summary(lake))
 
-        def desc() -> DataFrame:
-            return self._persisted("descendants", lambda: descendants(lake))
-
         build = {
             "cdm_snapshot": lambda: cdm_snapshot(lake, self.info, self.snapshot_date),
             "birth": lambda: birth(lake, k, periods=periods()),
@@ -565,8 +575,8 @@ class ReleaseProfile:
             "drug_source_values": lambda: drug_source_values(lake, summary()),
             "drug_source_values_id0_n": lambda: drug_source_values_id0_n(lake, k, summary()),
             "drugs_id_n": lambda: drugs_id_n(lake, k, summary()),
-            "cancer_sex": lambda: cancer_sex(lake, k, desc()),
-            "conditions_medications": lambda: conditions_medications(lake, k, concept_cohorts(lake, desc())),
+            "cancer_sex": lambda: cancer_sex(lake, k),
+            "conditions_medications": lambda: conditions_medications(lake, k, concept_cohorts(lake)),
             "table_cols_na": lambda: table_cols_na(lake),
             "conditions_source_vocabularies": lambda: conditions_source_vocabularies(lake),
         }

@@ -349,8 +349,7 @@ def concept_descendants(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def code_lists(spark: SparkSession, lake_dir: str) -> DataFrame:
-    lake = Lake(spark, lake_dir)
-    return K.code_lists(lake.table("concept"), lake.table("concept_relationship"), P.descendants(lake))
+    return P.code_list_sets(Lake(spark, lake_dir))
 
 
 def select_concept_sets(spark: SparkSession, lake_dir: str) -> DataFrame:

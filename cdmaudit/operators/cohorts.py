@@ -54,19 +54,11 @@ DEFAULT_COHORT_DEFINITIONS: tuple[tuple[int, int, bool, bool], ...] = (
 DEFAULT_COHORT_NAMES: dict[int, str] = {1: "prostate_cancer", 2: "ovarian_cancer"}
 
 
-def code_list_roots(concept: DataFrame) -> DataFrame:
-    """The concepts that root the code lists: ICD-10 chapters and sub-chapters, ATC 3rd level."""
-    return concept.where(
-        F.col("concept_class_id").isin(ICD_CHAPTER_CLASS, ICD_SUBCHAPTER_CLASS, ATC3_CLASS)
-    ).select(DB, F.col("concept_id").alias(ANCESTOR))
-
-
 def code_lists(concept: DataFrame, concept_relationship: DataFrame, descendants: DataFrame) -> DataFrame:
     """Named concept sets built from the vocabulary.
 
     ICD-10 chapters and sub-chapters ('[code] name') hold the standard concepts that their
     descendant codes map to; ATC 3rd-level classes ('ATC name') hold their standard descendants.
-    ``descendants`` needs to cover the roots of ``code_list_roots`` only.
     """
     below = descendants.where(F.col("min_levels_of_separation") >= 1).select(DB, ANCESTOR, DESCENDANT)
     standard = concept.where(F.col("standard_concept") == "S").select(DB, "concept_id")

@@ -62,7 +62,9 @@ def profile_release(
             for label in labels:
                 part = result.where(F.col(DB) == label).drop(DB)
                 store.write_result(part, store.result_path(root, label, name), file_format)
-                rows.append((label, name, part.count()))
+            # One small job counts every release's rows of the kept result (one row per release).
+            counts = {r[0]: r[1] for r in result.groupBy(DB).count().collect()}
+            rows.extend((label, name, counts.get(label, 0)) for label in labels)
             result.unpersist()
     finally:
         profile.release_shared()

@@ -31,13 +31,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(jpath))
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove ``path`` recursively; callers only pass folders this package wrote itself."""
-    fs, jpath = _fs_and_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS_PER_BUCKET = 4
 MASK = (1 << 64) - 1
-CACHED_PIECES = 800_000
+CACHED_PIECES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -130,6 +130,7 @@ class Encoder:
         self.split = regex.compile(split).findall
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _lookup(self, word: str) -> bytes:
         token = word.encode("utf-8", "replace")
@@ -148,12 +149,14 @@ class Encoder:
         return ids
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of a piece with a space before it."""
+        """Ids of a piece with a space before it; the pieces not met for long are forgotten."""
         ids = self.pieces.get(piece)
         if ids is None:
-            ids = self._lookup(" " + piece) if piece.isalpha() else self._plain(" " + piece)
+            ids = self.older.get(piece)
+            if ids is None:
+                ids = self._lookup(" " + piece) if piece.isalpha() else self._plain(" " + piece)
             if len(self.pieces) >= CACHED_PIECES:
-                self.pieces.clear()
+                self.older, self.pieces = self.pieces, {}
             self.pieces[piece] = ids
         return ids
 
@@ -170,10 +173,9 @@ class Encoder:
         is cut by the pattern alone.
         """
         first, *rest = text.split(" ")
-        known = self.pieces.get
         found = [self._plain(first)]
         for piece in rest:
-            ids = known(piece)
+            ids = self.pieces.get(piece)
             if ids is None:
                 if not piece or piece[0].isspace():
                     return self._plain(text)
@@ -218,7 +220,8 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_id
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        values, ends = lists.values.to_pylist(), lists.offsets.to_pylist()
-        return pa.array([b"".join(map(tokens.__getitem__, values[a:b])) for a, b in zip(ends, ends[1:])], pa.binary())
+        values, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+        found = (b"".join(map(tokens.__getitem__, values[a:b].tolist())) for a, b in zip(ends, ends[1:]))
+        return pa.array(found, pa.binary())
 
     return docs.withColumn(data, decoded(ids))

@@ -2,8 +2,9 @@
 
 Two lines are similar when the Jaccard similarity of their word sets reaches a threshold.  Each
 line's words are put in one global order, rare words first.  Similar lines then share a word among
-their first few, so only these prefixes are joined; the lengths of the lines and the places of the
-shared word rule out most candidates, and the word sets of the rest are compared in full.
+their first few, so only these prefixes are joined.  The lengths of the lines, the places of the
+shared word and a 64-bit sketch of either set rule out nearly all other candidates, and the word sets
+of the rest are compared in full.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from cdmaudit.llm.scratch import Scratch
 
 SPACES = r"[\x20\x09-\x0D]+"
-RARITY_BINS = 1 << 16
+RARITY_BITS = 18
+RARITY_BINS = 1 << RARITY_BITS
 
 
 def _words(line: Column) -> Column:
@@ -42,34 +44,42 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
-    """The first words of every line in the global order: ``word``, its ``place`` from 0, ``id`` and ``n``.
+    """The first words of every line in the global order.
 
-    A word's number consists of the rarity of its bin and the rest of its hash, so that numbers are
-    as distinct as the hashes and sort by rarity.
+    Returns ``word``, its ``place`` from 0, and the line's ``id``, number of words ``n`` and
+    ``sketch``, in which each word flips one bit.  A word's number consists of the rarity of its bin
+    and the rest of its hash, so that numbers are as distinct as the hashes and sort by rarity.
     """
     rarity = _rarity(lines)
 
     def number(word: Column) -> Column:
         rare = F.element_at(rarity, (_bin(word) + 1).cast("int")).cast("long")
-        return F.shiftleft(rare, 47).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 17))
+        return F.shiftleft(rare, 63 - RARITY_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), RARITY_BITS + 1))
+
+    def flip(sketch: Column, word: Column) -> Column:
+        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int")))
 
     ordered = lines.select("id", F.sort_array(F.transform(_words(F.col("line")), number)).alias("words"))
     n = F.size("words")
     first = F.slice("words", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
-    return ordered.select("id", n.alias("n"), F.posexplode(first).alias("place", "word"))
+    sketch = F.aggregate("words", F.lit(0).cast("long"), flip)
+    return ordered.select("id", n.alias("n"), sketch.alias("sketch"), F.posexplode(first).alias("place", "word"))
 
 
 def similar_lines(lines: DataFrame, scratch: Scratch, similarity: float = 0.8) -> DataFrame:
     """All pairs ``a`` < ``b`` of ids of different ``line`` texts with at least that similarity."""
     prefixes = scratch.save(_prefixes(lines, similarity), "prefixes")
-    left = prefixes.select("word", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "place")])
-    right = prefixes.select("word", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "place")])
+    columns = ("id", "n", "sketch", "place")
+    left = prefixes.select("word", *[F.col(c).alias(f"{c}_a") for c in columns])
+    right = prefixes.select("word", *[F.col(c).alias(f"{c}_b") for c in columns])
     # The words that two sets must share to be similar, and the most that they can still share.
     needed = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-9
     possible = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    # Every bit in which the sketches differ stands for a word that only one of the lines has.
+    apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
     candidates = (
         left.join(right, "word")
-        .where((F.col("id_a") < F.col("id_b")) & (possible >= needed))
+        .where((F.col("id_a") < F.col("id_b")) & (possible >= needed) & (F.col("n_a") + F.col("n_b") - apart >= 2 * needed))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .distinct()
     )

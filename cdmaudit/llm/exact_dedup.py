@@ -58,7 +58,7 @@ def grow_directory(sizes: np.ndarray, bucket_bytes: int) -> np.ndarray:
 def _directory(slots: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
     """Bucket and owner of each key prefix; a table of at most 2 ** DIRECTORY_BITS rows."""
     sizes = np.zeros(1 << DIRECTORY_BITS, dtype=np.int64)
-    for prefix, size in slots.groupBy("prefix").agg(F.sum("bytes")).collect():
+    for prefix, size in slots.groupBy("prefix").agg(F.sum(F.col("bytes") + 1)).collect():
         sizes[prefix] = size
     depth = grow_directory(sizes, bucket_bytes)
     prefixes = np.arange(len(sizes))

@@ -59,7 +59,8 @@ def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
     def flip(sketch: Column, word: Column) -> Column:
         return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int")))
 
-    ordered = lines.select("id", F.sort_array(F.transform(_words(F.col("line")), number)).alias("words"))
+    # Exploding an array of one array keeps the optimizer from computing it again for each use.
+    ordered = lines.select("id", F.explode(F.array(F.sort_array(F.transform(_words(F.col("line")), number)))).alias("words"))
     n = F.size("words")
     first = F.slice("words", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
     sketch = F.aggregate("words", F.lit(0).cast("long"), flip)
@@ -83,12 +84,12 @@ def similar_lines(lines: DataFrame, scratch: Scratch, similarity: float = 0.8) -
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .distinct()
     )
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    words = lines.select("id", _words(F.col("line")).alias("words"))
+    words_a, words_b = _words(F.col("line_a")), _words(F.col("line_b"))
+    shared = F.size(F.array_intersect(words_a, words_b))
     return (
-        candidates.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
-        .join(words.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b")
-        .where(shared >= (F.size("words_a") + F.size("words_b")) * (similarity / (1 + similarity)) - 1e-9)
+        candidates.join(lines.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+        .join(lines.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
+        .where(shared >= (F.size(words_a) + F.size(words_b)) * (similarity / (1 + similarity)) - 1e-9)
         .select("a", "b")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cdmaudit.operators.hierarchy import ANCESTOR, DESCENDANT
 from cdmaudit.schemas import DB
+from cdmaudit.session import stored
 
 # Default patterns per set kind, matched as literal, case-sensitive substrings of the set name
 # (brackets included, so '[VI]' does not match '[VII]' or '[XVI]').
@@ -148,7 +149,7 @@ def concept_cohorts(sets: DataFrame, events: DataFrame, observation_period: Data
 
     ``events`` has db, person_id, concept_id, event_date (any mix of domains).
     """
-    members = sets.select(DB, F.col("set_name").alias("cohort_name"), "concept_id")
+    members = stored(sets.select(DB, F.col("set_name").alias("cohort_name"), "concept_id"), "members")
     keyed = events.join(members, [DB, "concept_id"]).select(DB, "cohort_name", "person_id", "event_date")
     return first_qualifying_entry(keyed, observation_period, "cohort_name")
 
@@ -190,10 +191,11 @@ def defined_cohorts(
     )
     included = expanded.where(~F.col("is_excluded")).drop("is_excluded")
     excluded = expanded.where(F.col("is_excluded")).drop("is_excluded")
-    members = (
+    members = stored(
         included.join(excluded, [DB, "cohort_definition_id", "member_id"], "left_anti")
         .distinct()
-        .withColumnRenamed("member_id", "concept_id")
+        .withColumnRenamed("member_id", "concept_id"),
+        "members",
     )
     keyed = events.join(members, [DB, "concept_id"]).select(
         DB, "cohort_definition_id", "person_id", "event_date"

@@ -161,31 +161,25 @@ def diff_observation_sources(
     attrs = ["observation_source_value", "source_concept_name", "obs_concept_id", "n"]
     o = _suffixed(_only(sources, old), attrs, "_old")
     n = _suffixed(_only(sources, new), attrs, "_new")
-    cond = _null_safe(o, n, keys, "_old", "_new")
-    out_cols = ["observation_source_value", "source_concept_name", "obs_concept_id"]
-    added = n.join(o, cond, "left_anti").select(
-        *[F.col(f"{c}_new").alias(c) for c in out_cols],
-        F.col("n_new"),
-        F.lit(None).cast("bigint").alias("n_old"),
-        F.lit("added").alias("issue"),
-    )
-    removed = o.join(n, cond, "left_anti").select(
-        *[F.col(f"{c}_old").alias(c) for c in out_cols],
-        F.lit(None).cast("bigint").alias("n_new"),
-        F.col("n_old"),
-        F.lit("removed").alias("issue"),
-    )
-    decreased = (
-        o.join(n, cond, "inner")
-        .where(F.col("n_new") < F.col("n_old"))
-        .select(*[F.col(f"{c}_old").alias(c) for c in out_cols], "n_new", "n_old", F.lit("decreased n").alias("issue"))
+    o, n = o.withColumn("in_old", F.lit(True)), n.withColumn("in_new", F.lit(True))
+    # One full join finds all three issues, so the traced observations are read once per release.
+    issue = (
+        F.when(F.col("in_old").isNull(), "added")
+        .when(F.col("in_new").isNull(), "removed")
+        .when(F.col("n_new") < F.col("n_old"), "decreased n")
     )
+    out_cols = ["observation_source_value", "source_concept_name", "obs_concept_id"]
     rank = F.when(F.col("issue") == "added", 0).when(F.col("issue") == "removed", 1).otherwise(2)
     size = F.when(F.col("issue") == "added", F.col("n_new")).otherwise(F.col("n_old"))
     return (
-        added.unionByName(removed)
-        .unionByName(decreased)
-        .where((F.col("n_new") >= floor) | (F.col("n_old") >= floor))
+        o.join(n, _null_safe(o, n, keys, "_old", "_new"), "full")
+        .select(
+            *[F.when(F.col("in_old").isNull(), F.col(f"{c}_new")).otherwise(F.col(f"{c}_old")).alias(c) for c in out_cols],
+            "n_new",
+            "n_old",
+            issue.alias("issue"),
+        )
+        .where(F.col("issue").isNotNull() & ((F.col("n_new") >= floor) | (F.col("n_old") >= floor)))
         .orderBy(rank, size.desc_nulls_last(), F.col("observation_source_value").asc_nulls_last(), "obs_concept_id")
     )
 
@@ -254,8 +248,10 @@ def unmapped_record_share(
         )
 
     per_db = totals(unmapped, "n", "id0").join(totals(mapped, "n_rec", "id"), DB, "full")
-    if skip_masked:
-        per_db = per_db.fillna(0, ["n_id0", "n_id", "m_id0", "m_id"])
+    # A side without rows has no records; a masked sum stays NULL.
+    for side in ("id0", "id"):
+        per_db = per_db.withColumn(f"n_{side}", F.when(F.col(f"m_{side}").isNull(), 0).otherwise(F.col(f"n_{side}")))
+    per_db = per_db.fillna(0, ["m_id0", "m_id"])
     with_tot = per_db.withColumn("n_tot", F.col("n_id0") + F.col("n_id"))
     long = with_tot.select(
         DB,

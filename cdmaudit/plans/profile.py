@@ -140,25 +140,21 @@ def table_counts(lake: Lake, literal: bool = False) -> DataFrame:
 
     ``literal`` reproduces a subject count that counts one constant: 1 for a table with rows.
     """
-    parts = []
-    for name in EVENT_TABLES:
-        if not lake.has(name):
-            continue
-        counts = record_subject_counts(lake.table(name))
-        parts.append(counts.withColumn("table", F.lit(name)))
-    schema = f"{DB} STRING, n_rec BIGINT, n_sub BIGINT, table STRING"
-    found = lake.spark.createDataFrame([], schema)
-    for p in parts:
-        found = found.unionByName(p)
-    grid = lake.table("person").select(DB).distinct().unionByName(found.select(DB)).distinct().select(
-        DB, F.explode(F.array(*[F.lit(t) for t in EVENT_TABLES])).alias("table")
+    # Releases come from the persons and from the counts themselves; each table is read once.
+    found = lake.table("person").select(DB).distinct().withColumns(
+        {"n_rec": F.lit(0).cast("bigint"), "n_sub": F.lit(0).cast("bigint"), "table": F.lit(None).cast("string")}
     )
-    out = grid.join(found, [DB, "table"], "left").select(
-        DB,
-        "table",
-        F.coalesce("n_rec", F.lit(0)).cast("bigint").alias("n_rec"),
-        F.coalesce("n_sub", F.lit(0)).cast("bigint").alias("n_sub"),
+    for name in EVENT_TABLES:
+        if lake.has(name):
+            found = found.unionByName(record_subject_counts(lake.table(name)).withColumn("table", F.lit(name)))
+
+    def of(table: str, count: str):
+        return F.sum(F.when(F.col("table") == table, F.col(count)).otherwise(0)).cast("bigint").alias(count)
+
+    per_release = found.groupBy(DB).agg(
+        *[F.struct(F.lit(t).alias("table"), of(t, "n_rec"), of(t, "n_sub")).alias(t) for t in EVENT_TABLES]
     )
+    out = per_release.select(DB, F.inline(F.array(*EVENT_TABLES)))
     if literal:
         out = out.withColumn("n_sub", F.when(F.col("n_rec") > 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
     return out

@@ -23,6 +23,7 @@ from cdmaudit.operators.intervals import person_periods as _person_periods
 from cdmaudit.operators.lookup import add_concept as _add_concept
 from cdmaudit.operators.lookup import add_sex as _add_sex
 from cdmaudit.operators.lookup import vocabulary_counts as _vocabulary_counts
+from cdmaudit.plans import audit as A
 from cdmaudit.plans import compare as C
 from cdmaudit.plans import jobs as J
 from cdmaudit.plans import profile as P
@@ -171,9 +172,11 @@ def materialize_cohorts(
 def stream_measurement_counts(spark: SparkSession, lake_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the lake's measurement files into per-concept counts (resumable via ``state_dir``)."""
     state = state_dir or work_dir(spark, "stream")
-    return S.stream_measurement_counts(
-        spark, lake_dir, fs.join(state, "checkpoint"), fs.join(state, "changes"), file_glob="measurement*.parquet"
-    )
+    # A table in one file is streamed from the lake's folder, by its exact name.
+    file = "measurement.parquet"
+    folder = fs.is_dir(spark, fs.join(lake_dir, file))
+    source, glob = (fs.join(lake_dir, file), None) if folder else (lake_dir, file)
+    return S.stream_measurement_counts(spark, source, fs.join(state, "checkpoint"), fs.join(state, "changes"), glob)
 
 
 # --- reusable operators on lake tables --------------------------------------------------------
@@ -499,3 +502,54 @@ def diff_source_map_literal(spark, lake_dir, old=None, new=None) -> DataFrame:
 def diff_source_map_unmatched(spark, lake_dir, old=None, new=None) -> DataFrame:
     lake, old, new = _compared(spark, lake_dir, old, new)
     return C.diff_source_map(P.source_to_concept_copy(lake), old, new, unmatched=True)
+
+
+def compare_pregnancies(spark, lake_dir, table: str | None = "pregnancy_register", old=None, new=None) -> DataFrame:
+    """Monthly pregnancy starts and ends of both releases, from the site's own extension table."""
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    return C.compare_endpoints(P.pregnancies(lake, table), old, new, "pregnancy_date")
+
+
+# --- what explains a comparison ---------------------------------------------------------------
+
+
+def describe_releases(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return A.describe_releases(Lake(spark, lake_dir))
+
+
+def event_date_checks(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return A.event_date_checks(Lake(spark, lake_dir))
+
+
+def diff_table_counts(spark, lake_dir, old=None, new=None) -> DataFrame:
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    return A.diff_table_counts(P.table_counts(lake), old, new)
+
+
+def diff_drug_unmapped_sources(spark, lake_dir, old=None, new=None) -> DataFrame:
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    return A.diff_drug_unmapped_sources(P.drug_source_values_id0_n(lake), old, new, MIN_COUNT)
+
+
+def diff_vocabulary(spark, lake_dir, old=None, new=None) -> DataFrame:
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    return A.diff_vocabulary(lake, old, new)
+
+
+def reconcile_records(spark, lake_dir, old=None, new=None) -> DataFrame:
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    return A.reconcile_records(lake, old, new)
+
+
+def release_issues(spark, lake_dir, root: str | None = None, old=None, new=None) -> DataFrame:
+    """Everything that the comparisons flag, stored as one table under ``root`` and read back."""
+    issues = A.release_issues(
+        diff_table_counts(spark, lake_dir, old, new),
+        diff_measurements(spark, lake_dir, old, new),
+        diff_observation_sources(spark, lake_dir, old, new),
+        diff_drug_unmapped_sources(spark, lake_dir, old, new),
+        diff_source_map(spark, lake_dir, old, new),
+    )
+    path = fs.join(root or work_dir(spark, "issues"), "release_issues")
+    issues.write.mode("overwrite").parquet(path)
+    return spark.read.schema(issues.schema).parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cdmaudit.sources import fs
 
@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's output under the shared checkpoint folder."""
     return fs.join(checkpoint_root(spark), f"cdmaudit-{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written to the shared folder and read back.
+
+    The planner then knows its size before any join runs, so a small table is broadcast and filters
+    the large side where it is scanned.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

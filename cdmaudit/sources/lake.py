@@ -8,15 +8,22 @@ still prune unused columns and push filters (including a release filter) into th
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cdmaudit.schemas import DB, RELEASE_COLUMN, TABLE_COLUMNS
 from cdmaudit.sources import fs
 
 
+def release_order(label: str) -> list[tuple[int, int, str]]:
+    """Sort key that compares the numbers in a label as numbers: 2024.9 comes before 2024.10."""
+    return [(0, int(part), "") if part.isdecimal() else (1, 0, part) for part in re.split(r"(\d+)", label)]
+
+
 class MissingColumnError(ValueError):
     """A table lacks a column that the profiling jobs read."""
 
@@ -75,7 +82,13 @@ class Lake:
     def raw(self, name: str) -> DataFrame:
         if self.catalog:
             return self.spark.table(f"{self.location}.{name}")
-        return self.spark.read.format(self.file_format).load(self._path(name))
+        path = self._path(name)
+        df = self.spark.read.format(self.file_format).load(path)
+        if any(entry.startswith(f"{RELEASE_COLUMN}=") for entry in fs.list_names(self.spark, path)):
+            # Folder names are text: as a number, release 2025.10 would become 2025.1.
+            fields = [StructField(f.name, StringType()) if f.name == RELEASE_COLUMN else f for f in df.schema]
+            df = self.spark.read.format(self.file_format).schema(StructType(fields)).load(path)
+        return df
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -90,8 +103,4 @@ class Lake:
         if self.releases is not None:
             return list(self.releases)
         rows = self.table("person").select(DB).distinct().collect()
-        return sorted(r[0] for r in rows if r[0] is not None)
-
-
-def in_release(col_name: str = DB, *labels: str) -> Column:
-    return F.col(col_name).isin(list(labels))
+        return sorted((r[0] for r in rows if r[0] is not None), key=release_order)

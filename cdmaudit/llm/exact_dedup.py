@@ -64,9 +64,9 @@ def _directory(slots: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
     prefixes = np.arange(len(sizes))
     bucket = prefixes >> (DIRECTORY_BITS - depth) << (DIRECTORY_BITS - depth)
     before = np.concatenate([[0], np.cumsum(sizes)[:-1]])[bucket]
-    owner = before // bucket_bytes
-    table = pd.DataFrame({"prefix": prefixes, "bucket": bucket, "owner": owner})[sizes > 0]
-    return slots.sparkSession.createDataFrame(table, "prefix int, bucket int, owner int"), int(owner.max()) + 1
+    table = pd.DataFrame({"prefix": prefixes, "bucket": bucket, "owner": before // bucket_bytes})[sizes > 0]
+    table["owner"] = table["owner"].rank(method="dense").astype(int) - 1  # no owners without a bucket
+    return slots.sparkSession.createDataFrame(table, "prefix int, bucket int, owner int"), max(1, table["owner"].nunique())
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ Two lines are similar when the Jaccard similarity of their word sets reaches a t
 line's words are put in one global order, rare words first.  Similar lines then share a word among
 their first few, so only these prefixes are joined.  The lengths of the lines, the places of the
 shared word and a 64-bit sketch of either set rule out nearly all other candidates, and the word sets
-of the rest are compared in full.
+of the rest are compared in full.  Texts are read again for these alone and never shuffled otherwise.
 """
 
 from __future__ import annotations
@@ -15,83 +15,112 @@ from pyspark.sql import functions as F
 from cdmaudit.llm.scratch import Scratch
 
 SPACES = r"[\x20\x09-\x0D]+"
-RARITY_BITS = 18
+RARITY_BITS = 20
 RARITY_BINS = 1 << RARITY_BITS
 
 
 def _words(line: Column) -> Column:
-    """Distinct words of a line; words end at ASCII white space."""
-    return F.array_remove(F.array_distinct(F.split(line, SPACES)), "")
+    """Words of a line that has one; words end at ASCII white space."""
+    return F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), SPACES)
 
 
-def _bin(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(F.lit(RARITY_BINS - 1))
+def _bin(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(RARITY_BINS - 1))
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """For each bin of word hashes, its place when the bins are ordered by the words counted in them.
+def _rarity(texts: DataFrame) -> Column:
+    """For each bin of word hashes, how frequent its words are, from 0 in steps of half a doubling.
 
-    The counts cover all lines.  They are kept by bin, so that the order has a fixed size and every
-    task can hold it; a rare word that shares its bin with a frequent one only comes later in its
-    lines.
+    The counts cover all texts.  They are kept by bin, so that every task can hold them however many
+    words there are; a rare word that shares its bin with a frequent one only comes later in its lines.
     """
-    counts = lines.select(F.explode(_words(F.col("line"))).alias("word")).groupBy(_bin(F.col("word")).alias("bin")).count()
-    order = [int(row["bin"]) for row in counts.orderBy("count", "bin").select("bin").collect()]
-    places = [0] * RARITY_BINS
-    for place, number in enumerate(order):
-        places[number] = place
-    return F.from_json(F.lit(str(places)), "array<int>")
+    counts = texts.select(F.explode(F.split("text", SPACES)).alias("word")).groupBy(_bin(F.xxhash64("word")).alias("id")).count()
+    level = F.coalesce(F.floor(2 * F.log2("count")), F.lit(0)).cast("tinyint")
+    bins = texts.sparkSession.range(RARITY_BINS).join(counts, "id", "left").select(F.struct("id", level.alias("level")).alias("bin"))
+    levels = bins.agg(F.to_json(F.sort_array(F.collect_list("bin"))["level"])).first()[0]
+    return F.from_json(F.lit(levels), "array<tinyint>")
 
 
-def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
-    """The first words of every line in the global order.
+def _with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """Add the number of distinct words ``n``, a ``sketch`` of them and the ``prefix``.
 
-    Returns ``word``, its ``place`` from 0, and the line's ``id``, number of words ``n`` and
-    ``sketch``, in which each word flips one bit.  A word's number consists of the rarity of its bin
-    and the rest of its hash, so that numbers are as distinct as the hashes and sort by rarity.
+    A word's number consists of the rarity of its bin and the rest of its hash, so that numbers are as
+    distinct as the hashes and sort by rarity.  In the sketch, each word flips one bit.
     """
-    rarity = _rarity(lines)
 
-    def number(word: Column) -> Column:
-        rare = F.element_at(rarity, (_bin(word) + 1).cast("int")).cast("long")
-        return F.shiftleft(rare, 63 - RARITY_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), RARITY_BITS + 1))
+    def number(word_hash: Column) -> Column:
+        rare = F.element_at(rarity, (_bin(word_hash) + 1).cast("int")).cast("long")
+        return F.shiftleft(rare, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
     def flip(sketch: Column, word: Column) -> Column:
         return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int")))
 
+    numbers = F.transform(F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))), number)
     # Exploding an array of one array keeps the optimizer from computing it again for each use.
-    ordered = lines.select("id", F.explode(F.array(F.sort_array(F.transform(_words(F.col("line")), number)))).alias("words"))
+    ordered = lines.select("*", F.explode(F.array(F.sort_array(numbers))).alias("words"))
     n = F.size("words")
-    first = F.slice("words", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
-    sketch = F.aggregate("words", F.lit(0).cast("long"), flip)
-    return ordered.select("id", n.alias("n"), sketch.alias("sketch"), F.posexplode(first).alias("place", "word"))
-
-
-def similar_lines(lines: DataFrame, scratch: Scratch, similarity: float = 0.8) -> DataFrame:
-    """All pairs ``a`` < ``b`` of ids of different ``line`` texts with at least that similarity."""
-    prefixes = scratch.save(_prefixes(lines, similarity), "prefixes")
-    columns = ("id", "n", "sketch", "place")
-    left = prefixes.select("word", *[F.col(c).alias(f"{c}_a") for c in columns])
-    right = prefixes.select("word", *[F.col(c).alias(f"{c}_b") for c in columns])
-    # The words that two sets must share to be similar, and the most that they can still share.
+    return ordered.select(
+        *lines.columns,
+        n.alias("n"),
+        F.aggregate("words", F.lit(0).cast("long"), flip).alias("sketch"),
+        F.slice("words", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1).alias("prefix"),
+    )
+
+
+def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of ids of lines that may be similar, from their prefixes."""
+    # Both sides of the join read one shuffle.
+    prefixes = lines.select("id", "n", "sketch", F.posexplode("prefix").alias("place", "word")).repartition("word")
+    left = prefixes.select("word", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "sketch", "place")])
+    right = prefixes.select("word", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "sketch", "place")])
+    # The words that two sets must share to be similar.  They all stand at or after the first one.
     needed = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-9
-    possible = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    possible = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     # Every bit in which the sketches differ stands for a word that only one of the lines has.
     apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
-    candidates = (
+    return (
         left.join(right, "word")
         .where((F.col("id_a") < F.col("id_b")) & (possible >= needed) & (F.col("n_a") + F.col("n_b") - apart >= 2 * needed))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .distinct()
     )
-    words_a, words_b = _words(F.col("line_a")), _words(F.col("line_b"))
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``later`` ids of the pairs whose lines have that similarity, compared in full."""
+    words_a, words_b = F.array_distinct(_words(F.col("line_a"))), F.array_distinct(_words(F.col("line_b")))
     shared = F.size(F.array_intersect(words_a, words_b))
     return (
-        candidates.join(lines.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(lines.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
+        pairs.join(lines.select(F.col("id").alias("earlier"), F.col("line").alias("line_a")), "earlier")
+        .join(lines.select(F.col("id").alias("later"), F.col("line").alias("line_b")), "later")
         .where(shared >= (F.size(words_a) + F.size(words_b)) * (similarity / (1 + similarity)) - 1e-9)
-        .select("a", "b")
+        .select("later")
+        .distinct()
+    )
+
+
+def _resembling(candidates: DataFrame, lines: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
+    """Ids, in ``later``, of the lines that have a similar line ``first`` seen before them.
+
+    Each line is compared with the earliest of its candidates, then only those still open with the
+    others.  So the work on a large group of near copies grows with its lines, not with their pairs.
+    """
+    first = lines.select("id", "first")
+    a_later = F.col("first_a") > F.col("first_b")
+    pairs = (
+        candidates.join(first.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
+        .join(first.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b")
+        .select(
+            F.when(a_later, F.col("a")).otherwise(F.col("b")).alias("later"),
+            F.when(a_later, F.col("b")).otherwise(F.col("a")).alias("earlier"),
+            F.least("first_a", "first_b").alias("first"),
+        )
     )
+    pairs = scratch.save(pairs, "pairs")
+    earliest = pairs.groupBy("later").agg(F.min(F.struct("first", "earlier")).alias("best")).select("later", "best.earlier")
+    found = scratch.save(_confirmed(earliest, lines, similarity), "resembling-earliest")
+    others = _confirmed(pairs.join(found, "later", "left_anti").select("later", "earlier"), lines, similarity)
+    return found.unionByName(others)
 
 
 def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -109,29 +138,32 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # Place in the corpus as one number: id, some bits of the text's hash, place in the text.
     document = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(str(1 << 63)).cast("decimal(20,0)"))
     within = F.shiftleft(F.col("text_hash").bitwiseAND(F.lit((1 << 30) - 1)), 31) + F.col("line_no")
+    key = ["hash", "hash_2"]
     lines = (
         docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .withColumn("position", document * F.lit(1 << 61).cast("decimal(19,0)") + within)
+        .withColumns({"hash": F.xxhash64("line"), "hash_2": F.xxhash64(F.lit(1), "line")})
+    )
+    distinct = (
+        _with_prefix(lines.select(*key, "position", "line"), _rarity(docs), similarity)
+        .groupBy(*key, "n", "sketch", "prefix")
+        .agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    content = (F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"))
-    distinct = lines.groupBy("line").agg(F.min("position").alias("first")).withColumn("id", F.monotonically_increasing_id())
     distinct = scratch.save(distinct, "lines")
 
-    first = distinct.select("id", "first")
-    later = (
-        similar_lines(distinct, scratch, similarity)
-        .join(first.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
-        .join(first.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b")
-        .select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id"))
-        .distinct()
-        .withColumn("later", F.lit(True))
-    )
-    known = scratch.save(distinct.select("id", "first", *content).join(later, "id", "left").drop("id"), "known")
+    candidates = scratch.save(_candidates(distinct, similarity), "candidates")
+    involved = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct.select("id", "first", *key), "id")
+    compared = lines.select(*key, "position", "line").join(involved, key).where("position = first")
+    compared = scratch.save(compared.select("id", "first", "line"), "compared")
+    later = _resembling(candidates, compared, scratch, similarity).select(F.col("later").alias("id"), F.lit(True).alias("resembles"))
+
+    known = distinct.select("id", "first", "copies", *key).join(later, "id", "left").where("resembles OR copies > 1")
     repeated = (
-        lines.select("doc_id", "text_hash", "line_no", "position", *content)
-        .join(known, ["hash", "hash_2"])
-        .where(F.col("later") | (F.col("position") != F.col("first")))
+        lines.select("doc_id", "text_hash", "line_no", "position", *key)
+        .join(scratch.save(known.select("first", "resembles", *key), "known"), key)
+        .where(F.col("resembles") | (F.col("position") != F.col("first")))
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set("line_no")).alias("repeated_lines"))
         .select(F.struct("doc_id", "text_hash").alias("document"), "repeated_lines")

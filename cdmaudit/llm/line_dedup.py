@@ -4,7 +4,7 @@ Two lines are similar when the Jaccard similarity of their word sets reaches a t
 line's words are put in one global order, rare words first.  Similar lines then share a word among
 their first few, so only these prefixes are joined.  The lengths of the lines, the places of the
 shared word and a 64-bit sketch of either set rule out nearly all other candidates, and the word sets
-of the rest are compared in full.  Texts are read again for these alone and never shuffled otherwise.
+of the rest are compared in full.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def _resembling(candidates: DataFrame, lines: DataFrame, scratch: Scratch, simil
     """Ids, in ``later``, of the lines that have a similar line ``first`` seen before them.
 
     Each line is compared with the earliest of its candidates, then only those still open with the
-    others.  So the work on a large group of near copies grows with its lines, not with their pairs.
+    others.  So most lines of a large group of near copies are compared in full only once.
     """
     first = lines.select("id", "first")
     a_later = F.col("first_a") > F.col("first_b")

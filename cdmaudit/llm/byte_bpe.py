@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS_PER_BUCKET = 4
 MASK = (1 << 64) - 1
-CACHED_PIECES = 300_000
+CACHED_PIECES = 120_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -3,8 +3,9 @@
 Single words don't decide: an insult can be aimed at someone, denied or only reported.  A first
 transducer turns words into word classes; insults are learned from labelled documents, the closed
 classes are listed here.  Three more, composed into one, follow reported speech, negation and targets
-through the sentence and turn each insult or threat into the kind of clause it stands in.  Each kind
-has a weight, fitted to the labels, and the clauses of a text add up to its score.
+through the sentence and turn each insult or threat into the kind of clause it stands in.  The one for
+targets then reads the text once more from its end, for targets that follow.  Each kind has a weight,
+fitted to the labels, and the clauses of a text add up to its score.
 """
 
 from __future__ import annotations
@@ -29,7 +30,16 @@ CLOSED_CLASSES = {
     NEGATION: "not no never nobody isn't aren't don't nicht kein keine nie niemals ne pas jamais aucun nunca jamás ningún",
     REPORT: "said says wrote writes called calls quoted claimed sagte sagt schrieb nannte"
     " dit écrit appelait appelé dijo dice escribió llamó",
-    THREAT: "kill hurt beat stab shoot strangle töten umbringen erschießen verprügeln tuer frapper égorger matar golpear apuñalar",
+    THREAT: "kill kills killed killing hurt hurts hurting beat beats beaten beating stab stabs stabbed stabbing"
+    " shoot shoots shot shooting strangle strangles strangled strangling"
+    " töten töte tötest tötet tötete töteten getötet umbringen umbringe umbringst umbringt umgebracht umzubringen"
+    " erschießen erschieße erschießt erschoss erschossen verprügeln verprügle verprügelst verprügelt verprügelte verprügelten"
+    " tuer tue tues tuons tuez tuent tuait tuant tué tuée tués tuées tuerai tuera tuerons tueront"
+    " frapper frappe frappes frappons frappez frappent frappait frappant frappé frappée frappés frappées frapperai frappera frapperons frapperont"
+    " égorger égorge égorges égorgeons égorgez égorgent égorgeait égorgeant égorgé égorgée égorgés égorgées égorgerai égorgera égorgerons égorgeront"
+    " matar mato matas mata matamos matan maté mató mataron matando matado mataré matará mataremos matarán"
+    " golpear golpeo golpeas golpea golpeamos golpean golpeé golpeó golpearon golpeando golpeado golpearé golpeará golpearemos golpearán"
+    " apuñalar apuñalo apuñalas apuñala apuñalamos apuñalan apuñalé apuñaló apuñalaron apuñalando apuñalado apuñalaré apuñalará apuñalaremos apuñalarán",
 }
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?\n]|[,;:]").findall
 STEM_LETTERS = 4
@@ -78,6 +88,13 @@ class Transducer:
         return written
 
 
+def target_grammar() -> Transducer:
+    """A target lasts to the end of its clause, or to its beginning when the text is read backwards."""
+    return Transducer(
+        {(0, TARGET): (1, TARGET), (1, INSULT): (1, "a"), (1, THREAT): (1, "b"), (1, COMMA): (0, COMMA), (1, STOP): (0, STOP)}
+    )
+
+
 def clause_grammar() -> Transducer:
     """Reported speech lasts to the end of the sentence, a negation for a few words, a target for its clause."""
     reported = {(0, REPORT): (1, REPORT), (1, STOP): (0, STOP), (1, INSULT): (1, "q"), (1, THREAT): (1, "s")}
@@ -86,9 +103,8 @@ def clause_grammar() -> Transducer:
         denied |= {(left, x): (left - 1, x) for x in (TARGET, REPORT, OTHER, "q", "s")}
         denied |= {(left, x): (0, x) for x in (COMMA, STOP)}
         denied |= {(left, INSULT): (left - 1, "d"), (left, THREAT): (left - 1, "e"), (left, NEGATION): (REACH, NEGATION)}
-    aimed = {(0, TARGET): (1, TARGET), (1, INSULT): (1, "a"), (1, THREAT): (1, "b"), (1, COMMA): (0, COMMA), (1, STOP): (0, STOP)}
     symbols = INSULT + THREAT + TARGET + NEGATION + REPORT + OTHER + COMMA + STOP
-    return Transducer(reported).then(Transducer(denied), symbols).then(Transducer(aimed), symbols)
+    return Transducer(reported).then(Transducer(denied), symbols).then(target_grammar(), symbols)
 
 
 class _WordClasses(dict):
@@ -116,13 +132,15 @@ class ToxicityModel:
 
     def counter(self) -> Callable[[str | None], list[int]]:
         """A function that counts the clauses of each kind in a text."""
-        classes, grammar = _WordClasses(self.insults, self.stems), clause_grammar()
+        classes, grammar, backwards = _WordClasses(self.insults, self.stems), clause_grammar(), target_grammar()
 
         def count(text: str | None) -> list[int]:
             symbols = list(map(classes.__getitem__, TOKEN((text or "").lower())))
             if INSULT not in symbols and THREAT not in symbols:
                 return [0] * len(CLAUSES)
             written = grammar.write(symbols)
+            if INSULT in written or THREAT in written:
+                written = backwards.write(written[::-1])
             return [written.count(kind) for kind in CLAUSES]
 
         return count

@@ -146,10 +146,18 @@ def test_clause_grammar():
     assert clauses("No blarg here") == {"denied insult": 1}
     assert clauses("It is not in any way at all blarg") == {"insult": 1}
     assert clauses("The witness wrote: what a blarg. Blarg") == {"reported insult": 1, "insult": 1}
-    assert clauses("I will hurt you") == {"threat": 1} and clauses("you, we hurt") == {"threat": 1}
+    assert clauses("I will hurt you") == {"aimed threat": 1} and clauses("you, we hurt") == {"threat": 1}
     assert clauses("nothing here") == clauses(None) == clauses("") == {}
 
 
+def test_targets_that_follow_in_the_same_clause():
+    # Threats and the insult "blarg" are made up for the test.
+    assert clauses("They were killing them all") == clauses("Someone stabbed her") == {"aimed threat": 1}
+    assert clauses("What a blarg you are") == {"aimed insult": 1}
+    assert clauses("We hurt, you see") == clauses("We hurt. You see") == {"threat": 1}
+    assert clauses("I will not kill you") == {"denied threat": 1}
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = random.Random(6)
     # Insults made up for the test; "zorgling" and "zorgish" share a beginning.

@@ -125,7 +125,8 @@ def group_copies(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
     )
     index = scratch.save(index, "index").select("slot", "text_slot")
 
-    best = F.struct(F.length("doc.text").alias("chars"), F.bitwise_not("doc.doc_id").alias("id"), F.bitwise_not("row").alias("row"))
+    chars = F.length(F.coalesce("doc.text", F.lit("")))
+    best = F.struct(chars.alias("chars"), F.bitwise_not("doc.doc_id").alias("id"), F.bitwise_not("row").alias("row"))
     in_block = rows.groupBy("slot").agg(F.count(F.lit(1)).alias("n"), F.max(best).alias("best"))
     groups = in_block.join(index, "slot").groupBy("text_slot").agg(F.sum("n").alias("group_size"), F.max("best").alias("best"))
     groups = index.join(groups, "text_slot").select("slot", "group_size", "best")

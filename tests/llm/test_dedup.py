@@ -65,6 +65,12 @@ def test_exact_copies_of_odd_rows(spark):
     assert sorted(kept) == sorted(groups)
 
 
+def test_null_texts_are_as_long_as_empty_ones(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, None)], "doc_id long, text string")
+    rows = exact_dedup.group_copies(docs).collect()
+    assert {(r.doc.doc_id, r.keep_id, r.group_size, r.kept) for r in rows} == {(1, 1, 3, True), (2, 1, 3, False), (3, 1, 3, False)}
+
+
 def test_drop_copies_keeps_columns_and_one_row_of_each_text(spark):
     docs = odd_documents(spark, extra="slot")
     kept = exact_dedup.drop_copies(docs)

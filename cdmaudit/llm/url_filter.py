@@ -64,10 +64,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links from a page's ``url`` to the address that its ``html`` redirects to or calls canonical.
 
-    Relative addresses are completed from the page's own.  Pages without such a tag have no link.
+    Relative addresses are completed from the page's own.  An ampersand between the parts of a query may
+    be escaped, as HTML asks for.  Pages without such a tag have no link.
     """
     target = F.explode(F.array(F.regexp_extract("html", CANONICAL_LINK, 1), F.regexp_extract("html", META_REFRESH, 1)))
     found = pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", target.alias("to")).where("to != ''")
+    found = found.withColumn("to", F.regexp_replace("to", "(?i)&(amp|#38|#x26);", "&"))
     scheme = F.regexp_extract("url", r"^(.*?:)//", 1)
     site = F.regexp_extract("url", r"^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("url", r"^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
@@ -75,14 +77,16 @@ def alias_links(pages: DataFrame) -> DataFrame:
         F.when(F.col("to").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("to"))
         .when(F.col("to").startswith("//"), F.concat(scheme, "to"))
         .when(F.col("to").startswith("/"), F.concat(site, "to"))
+        .when(F.col("to").startswith("?"), F.concat(F.regexp_extract("url", r"^([^?#]*)", 1), "to"))
         .otherwise(F.concat(F.when(folder.endswith("/"), folder).otherwise(F.concat(folder, F.lit("/"))), "to"))
     )
     return found.select("url", full.alias("to"))
 
 
 def address(url: Column) -> Column:
-    """Host and path: scheme, query and fragment don't tell pages apart."""
-    return F.concat(host_of(url), path_of(url))
+    """Host, path and query: scheme and fragment don't tell pages apart."""
+    query = F.coalesce(F.regexp_extract(url, rf"(?s){URL_PARTS}(\?[^#]*)", 3), F.lit(""))
+    return F.concat(host_of(url), path_of(url), query)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, redirects: DataFrame | None = None) -> DataFrame:
@@ -101,13 +105,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, redirect
     links = links.select(address(F.col("url")).alias("a"), address(F.col("to")).alias("b")).where("a != '' AND b != ''")
     aliases = scratch.save(connected_components(links, scratch), "aliases")
 
-    host, path = F.split_part("node", F.lit("/"), F.lit(1)), F.regexp_extract("node", "(?s)^[^/]*(.*)$", 1)
+    host, path = (F.regexp_extract("node", "(?s)^([^/?]*)([^?]*)", part) for part in (1, 2))
     blocked = aliases.where(matching_rule(host, path, rules)["verdict"] == "block").select("component").distinct()
     blocked = aliases.join(blocked, "component", "left_semi").select(F.col("node").alias("address"), F.lit(True).alias("alias_blocked"))
 
-    judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    url = F.col("url")
+    judged = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("address"))
     judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    judged = judged.withColumn("address", F.concat("host", "path")).join(blocked, "address", "left")
+    judged = judged.join(blocked, "address", "left")
     inherited = F.when(F.col("alias_blocked"), "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", F.col("found.name").alias("rule"), F.coalesce("found.verdict", inherited).alias("verdict")

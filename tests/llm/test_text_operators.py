@@ -296,7 +296,7 @@ def test_longest_rule_wins(spark):
 
 def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     pages = [
-        page("https://mirror.org/a", '<link href="https://copy.org/b" rel="canonical">'),
+        page("https://mirror.org/a", '<link href="https://copy.org/b?x=1" rel="canonical">'),
         page("https://copy.org/b?x=1", "<META HTTP-EQUIV='refresh' content='0; URL=//shop.net/es/1'>"),
         page("https://shop.net/es/1"),
         page("https://shop.com/c", '<link rel=canonical href=https://shop.net/es/1>'),
@@ -307,6 +307,19 @@ def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     assert [v for *_, v in judged(spark, pages, redirects=redirects)] == ["block", "block", "block", "allow", "allow", "block"]
 
 
+def test_pages_that_differ_in_their_query_are_no_aliases(spark):
+    pages = [
+        page("https://a.org/view.php?id=1&x=2#top", '<link rel="canonical" href="https://shop.net/es/1?from=a">'),
+        page("http://A.org/view.php?id=1&x=2"),
+        page("https://a.org/view.php?id=2"),
+        page("https://a.org/view.php"),
+        page("https://a.org/view.php?id=3", '<link rel="canonical" href="?id=1&amp;x=2">'),
+        page("https://b.org?id=4", '<link rel="canonical" href="https://a.org/view.php?id=3">'),
+        page("https://b.org?id=5"),
+    ]
+    assert [v for *_, v in judged(spark, pages)] == ["block", "block", "allow", "allow", "block", "block", "allow"]
+
+
 def test_relative_addresses_are_completed(spark):
     pages = [(f"https://a.org{path}", f'<link rel="canonical" href="{to}">') for path, to in [("/x/y", "z"), ("/x/y", "/z"), ("", "z"), ("/x/?q", "z")]]
     table = spark.createDataFrame(pages, "url string, html string")

@@ -1,7 +1,7 @@
 """Quality rules from compression: repetitive text packs too well, noise too badly.
 
-The whole text and each of its fixed chunks are compressed with Zstandard.  The ratio of packed to
-plain bytes falls with the length of a text, so the limits of the band that it must lie in depend on
+The whole text and each of its fixed chunks are compressed with Zstandard; one more chunk covers the
+end of the text, where the others leave a rest.  The ratio of packed to plain bytes falls with the length of a text, so the limits of the band that it must lie in depend on
 the length.  They are read off documents that are known to be good.
 """
 
@@ -47,7 +47,10 @@ def measure(text: str | None, packer: zstandard.ZstdCompressor) -> tuple:
     data = text.encode("utf-8", "replace")
     words = data.split()
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
-    packed = [len(packer.compress(data[i : i + CHUNK_BYTES])) for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    starts = list(range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    if starts and len(data) % CHUNK_BYTES:
+        starts.append(len(data) - CHUNK_BYTES)
+    packed = [len(packer.compress(data[i : i + CHUNK_BYTES])) for i in starts]
     return (
         len(words),
         len(text) - sum(map(text.count, " \t\n\x0b\x0c\r")),

@@ -49,6 +49,19 @@ def test_bands_keep_prose_and_reject_repetition_and_noise(spark):
     assert [r.kept for r in judged.orderBy("doc_id").collect()] == [True, True, False, False, False, False, False]
 
 
+def test_noise_at_the_end_of_a_long_text_is_found(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choice("aeinrst") for _ in range(rng.randrange(2, 9))) for _ in range(900)]
+    text, whole = " ".join(rng.choice(words) for _ in range(9000)), 5 * compression.CHUNK_BYTES
+    # Noise made up for the test; it is shorter than a chunk.
+    noise = "".join(chr(rng.randrange(33, 127)) if rng.random() > 0.1 else " " for _ in range(compression.CHUNK_BYTES - 1))
+    docs = documents(spark, [text[:whole], text[: whole + len(noise)], text[:whole] + noise])
+    judged = compression.with_verdict(compression.with_statistics(docs), compression.PROSE)
+    rows = judged.orderBy("doc_id").select("kept", "statistics.*").collect()
+    assert [r.kept for r in rows] == [True, True, False]
+    assert rows[2].ratio < 0.7 and rows[2].chunk_high > compression.PROSE.chunk_high
+
+
 def test_bands_without_good_documents_are_those_for_prose(spark):
     labels = spark.createDataFrame([(1, 0), (None, 1)], "doc_id long, quality int")
     assert compression.learn_bands(odd_documents(spark), labels) == compression.PROSE

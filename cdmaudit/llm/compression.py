@@ -10,11 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 LEVEL = 3
@@ -98,31 +96,33 @@ class Bands:
 PROSE = Bands((5, 7, 9, 11, 13, 20), (0.75, 0.5, 0.38, 0.3, 0.25, 0.2), (1.6, 1.1, 0.9, 0.8, 0.75, 0.7), 0.2, 0.75)
 
 
-def fit_bands(good: pd.DataFrame, tail: float = 0.002, fewest: int = 40) -> Bands:
+def fit_bands(good: DataFrame, tail: float = 0.002, fewest: int = 40) -> Bands:
     """Bands that hold the good documents, but for a share of about ``tail`` at either end.
 
     ``good`` has ``bytes``, ``ratio``, ``chunk_low`` and ``chunk_high``.  Lengths are taken by half
-    powers of two.  A class of ``fewest`` documents has a standard deviation of room beyond its
-    quantiles, larger ones less.  Where a class has fewer documents, its neighbours decide; outside
-    of all classes, and without any, the bands for prose hold.
+    powers of two, and only one row per class reaches the driver.  A class of ``fewest`` documents has
+    a standard deviation of room beyond its quantiles, larger ones less.  Where a class has fewer
+    documents, its neighbours decide; outside of all classes, and without any, the bands for prose hold.
     """
-
-    def limits(values: pd.Series) -> tuple[float, float]:
-        room = float(values.std()) * (fewest / len(values)) ** 0.5
-        low, high = np.quantile(values, [tail, 1 - tail])
-        return float(low) - room, float(high) + room
-
-    good = good[good["bytes"] > 0]
-    classes = np.floor(2 * np.log2(good["bytes"].to_numpy(dtype=float))) / 2
-    points = [(float(c) + 0.25, *limits(rows["ratio"])) for c, rows in good.groupby(classes) if len(rows) >= fewest]
+    names = ("ratio", "chunk_low", "chunk_high")
+    ends = F.array(F.lit(tail), F.lit(1 - tail))
+    figures = [F.struct(F.count(x).alias("n"), F.percentile_approx(x, ends).alias("ends"), F.stddev(x).alias("spread")).alias(x) for x in names]
+    length = (F.floor(2 * F.log2("bytes")) / 2).alias("length")
+    classes = {row["length"]: row for row in good.where("bytes > 0").rollup(length).agg(*figures).collect()}
+    total = classes.pop(None, None)  # the row of all lengths
+
+    def limits(found: Row) -> tuple[float, float]:
+        room = found["spread"] * (fewest / found["n"]) ** 0.5
+        return found["ends"][0] - room, found["ends"][1] + room
+
+    points = [(c + 0.25, *limits(row["ratio"])) for c, row in sorted(classes.items()) if row["ratio"]["n"] >= fewest]
     if not points:
         return PROSE
     prose = list(zip(PROSE.log_bytes, PROSE.low, PROSE.high))
     points = [p for p in prose if p[0] < points[0][0] - 0.5] + points + [p for p in prose if p[0] > points[-1][0] + 0.5]
     chunk_low, chunk_high = PROSE.chunk_low, PROSE.chunk_high
-    chunked = good[["chunk_low", "chunk_high"]].dropna()
-    if len(chunked) >= fewest:
-        chunk_low, chunk_high = limits(chunked["chunk_low"])[0], limits(chunked["chunk_high"])[1]
+    if total["chunk_low"]["n"] >= fewest:
+        chunk_low, chunk_high = limits(total["chunk_low"])[0], limits(total["chunk_high"])[1]
     return Bands(*map(tuple, zip(*points)), chunk_low, chunk_high)
 
 
@@ -153,16 +153,13 @@ def with_verdict(measured: DataFrame, bands: Bands, name: str = "statistics") ->
     )
 
 
-def learn_bands(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Bands:
-    """Bands from about ``most_rows`` of the documents that ``labels`` marks with quality 1.
+def learn_bands(docs: DataFrame, labels: DataFrame) -> Bands:
+    """Bands from all documents that ``labels`` marks with quality 1 and that pass the base rules.
 
-    The sample takes ids by their hash.  Only its lengths and ratios reach the driver.  Without such
+    Texts are measured where they lie; only their lengths and ratios meet the labels.  Without such
     documents, the bands for prose are returned.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    total = good.count()
-    if total > most_rows:
-        good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < most_rows)
-    sample = with_statistics(docs.select("doc_id", "text").join(good, "doc_id", "left_semi").select("text"))
-    sample = with_verdict(sample, PROSE).where("NOT base_failed")
-    return fit_bands(sample.select("statistics.bytes", "statistics.ratio", "statistics.chunk_low", "statistics.chunk_high").toPandas())
+    measured = with_verdict(with_statistics(docs.select("doc_id", "text")), PROSE).where("NOT base_failed")
+    measured = measured.select("doc_id", "statistics.bytes", "statistics.ratio", "statistics.chunk_low", "statistics.chunk_high")
+    return fit_bands(measured.join(good, "doc_id"))

@@ -3,7 +3,6 @@
 import collections
 import random
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from cdmaudit.llm import compression, language_id, licenses, toxicity, url_filter
@@ -40,7 +39,7 @@ def test_bands_keep_prose_and_reject_repetition_and_noise(spark):
         return " ".join("".join(rng.choice(syllables) for _ in range(rng.randrange(1, 4))) for _ in range(n))
 
     good = [prose(rng.randrange(60, 900)) for _ in range(400)]
-    measured = compression.with_statistics(documents(spark, good)).select("statistics.*").toPandas()
+    measured = compression.with_statistics(documents(spark, good)).select("statistics.*")
     bands = compression.fit_bands(measured)
     repetitive = " ".join(f"{rng.choice('ab')}{rng.choice('xy')} {i % 7}" for i in range(600))
     noise = "".join(chr(rng.randrange(33, 127)) if rng.random() > 0.1 else " " for _ in range(3000))
@@ -65,7 +64,14 @@ def test_noise_at_the_end_of_a_long_text_is_found(spark):
 def test_bands_without_good_documents_are_those_for_prose(spark):
     labels = spark.createDataFrame([(1, 0), (None, 1)], "doc_id long, quality int")
     assert compression.learn_bands(odd_documents(spark), labels) == compression.PROSE
-    assert compression.fit_bands(pd.DataFrame(columns=["bytes", "ratio", "chunk_low", "chunk_high"], dtype=float)) == compression.PROSE
+    assert compression.fit_bands(compression.with_statistics(no_documents(spark)).select("statistics.*")) == compression.PROSE
+
+
+def test_few_long_documents_count_among_many_short_ones(spark):
+    words = "transform(sequence(1, if(id < 42, 1000, 12)), i -> hex(crc32(concat(id, '-', i))))"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    bands = compression.learn_bands(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert 13.25 in bands.log_bytes  # the class of 2 ** 13 bytes and more
 
 
 def test_statistics_of_odd_rows_and_of_none(spark):

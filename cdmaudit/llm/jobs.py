@@ -7,10 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmaudit.llm import byte_bpe, compression, exact_dedup, language_id, licenses, line_dedup, mixing, simhash, toxicity, url_filter
+from cdmaudit.llm import (
+    byte_bpe,
+    collocations,
+    compression,
+    exact_dedup,
+    language_id,
+    licenses,
+    line_dedup,
+    mixing,
+    simhash,
+    spelling,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from cdmaudit.sources import fs
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +121,29 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of each document repeat or resemble an earlier line of the corpus."""
     found = line_dedup.find_repeated_lines(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_lines", F.size("repeated_lines").alias("n_repeated"), "repeated_lines")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.top_collocations(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """How many tokens each document has, and whether these are more than ``limit``.
+
+    ``tokenizer`` is the path of a tokenizer's JSON; it defaults to the 50k byte-level vocabulary in
+    TOKENIZER_DIR.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        counted = token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), file.read())
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequent words of all documents, with the form that each is a variant of.
+
+    One occurrence in 199 loses a character first, so that there are variants to find.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return spelling.group_variants(spelling.count_words(docs, misspell_one_in=199))

@@ -3,9 +3,9 @@
 Comparing all words with each other is avoided by pivotal grams.  The bigrams of a word are ordered by
 rarity, and the rarest ones form its prefix.  Two of these that don't overlap are its pivots.  A single
 edit can damage only one of them, so the other also stands in the prefix of the edited word, or the
-other way round.  Position limits go further: an edit lies either behind the unharmed pivot, and all
-text up to it is equal, or before it, and all text from it on is equal.  Words are joined on these equal
-parts and then compared in full.
+other way round.  Frequent bigrams would still join far too many words, so the limits on a pivot's
+position are used in full: the edit lies in a part of the text before or after the unharmed pivot, and
+everything outside this part is equal.  Words are joined on what is equal and then compared in full.
 """
 
 from __future__ import annotations
@@ -71,12 +71,18 @@ def count_words(docs: DataFrame, shortest: int = 6, fewest: int = 5, misspell_on
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
 
 
-def prefix_places(word: str, rarity: Mapping[str, int]) -> list[int]:
-    """Places of the rarest bigrams: as many as an edit can damage and one more, and those as rare."""
+def prefix_places(word: str, rarity: Mapping[str, int]) -> tuple[list[int], list[int]]:
+    """Places of the rarest bigrams, one more than an edit can damage, and the same with repetitions.
+
+    An edit may shift a repeated bigram by some of its occurrences, so the second list holds more of the
+    last bigram's.
+    """
     order = sorted((rarity.get(word[i : i + GRAM], 0), word[i : i + GRAM], i) for i in range(len(word) - GRAM + 1))
     needed = (PIVOTS - 1) * GRAM + 1
-    last = order[min(needed, len(order)) - 1][:2]
-    return sorted(place for *gram, place in order if tuple(gram) <= last)
+    last = order[min(needed, len(order)) - 1][1]
+    repeated = [place for _, gram, place in order if gram == last][: needed + GRAM + 1]
+    rarest = [place for _, _, place in order[:needed]]
+    return sorted(rarest), sorted({*rarest, *repeated})
 
 
 def pivot_places(word: str, places: Sequence[int], rarity: Mapping[str, int]) -> list[int]:
@@ -98,12 +104,18 @@ def pivot_places(word: str, places: Sequence[int], rarity: Mapping[str, int]) ->
     return list(best[PIVOTS][1])
 
 
-def _equal_parts(word: str, places: Sequence[int]) -> Iterator[int]:
-    """For each place, hashes of the text up to the end of its bigram and of the text from it on."""
-    data = memoryview(word.encode("utf-32-le"))
-    for place in places:
-        yield xxhash.xxh3_64_intdigest(data[: 4 * (place + GRAM)], 0) - (1 << 63)
-        yield xxhash.xxh3_64_intdigest(data[4 * place :], 1) - (1 << 63)
+def _unharmed(word: bytes, length: int, place: int, before: bool) -> Iterator[int]:
+    """Hashes of what an edit leaves as it is, if it turns a word of this length into ``word``.
+
+    ``word`` is in UTF-32.  The bigram at ``place`` of the original word is unharmed.  The edit lies in
+    the first or the second half of the text before it, or else of the text after it; the rest is equal.
+    """
+    low, high = (0, place) if before else (place + GRAM, length)
+    middle, longer = (low + high) // 2, len(word) // 4 - length
+    for start, end in ((low, middle), (middle, high)):
+        if start <= end + longer:
+            equal = word[: 4 * start] + word[4 * (end + longer) :]
+            yield xxhash.xxh3_64_intdigest(equal, (length << 40 | place << 20 | start) % (1 << 64)) - (1 << 63)
 
 
 def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
@@ -117,24 +129,33 @@ def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lengths, keys, pivots = [], [], [], []
+            ids, keys, pivots = [], [], []
             for number, word in zip(batch.column("id").to_pylist(), batch.column("word").to_pylist()):
-                places = prefix_places(word, rarity)
-                chosen = set(pivot_places(word, places, rarity))
-                keys += _equal_parts(word, places)
-                ids += [number] * (2 * len(places))
-                lengths += [len(word)] * (2 * len(places))
-                pivots += [place in chosen for place in places for _ in range(2)]
-            columns = [pa.array(ids, pa.int64()), pa.array(lengths, pa.int32()), pa.array(keys, pa.int64()), pa.array(pivots, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "length", "part", "pivot"])
+                data, n = word.encode("utf-32-le"), len(word)
+                rarest, prefix = prefix_places(word, rarity)
+                chosen = pivot_places(word, rarest, rarity)
+                found = [(key, True) for place in chosen for before in (True, False) for key in _unharmed(data, n, place, before)]
+                for length in (n - 1, n, n + 1):
+                    for place in prefix:
+                        # An edit before a bigram moves it.
+                        moved = place - n + length
+                        if moved >= 0:
+                            found += [(key, False) for key in _unharmed(data, length, moved, True)]
+                        if place <= length - GRAM:
+                            found += [(key, False) for key in _unharmed(data, length, place, False)]
+                keys += [key for key, _ in found]
+                pivots += [pivot for _, pivot in found]
+                ids += [number] * len(found)
+            columns = [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(pivots, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "part", "pivot"])
 
     words = scratch.save(words.select("word").withColumn("id", F.monotonically_increasing_id()), "numbered")
-    index = scratch.save(words.mapInArrow(parts, "id long, length int, part long, pivot boolean"), "parts")
-    pivots = index.where("pivot").select("part", F.col("id").alias("a"), F.col("length").alias("length_a"))
-    others = index.select("part", F.col("id").alias("b"), F.col("length").alias("length_b"))
+    index = scratch.save(words.mapInArrow(parts, "id long, part long, pivot boolean"), "parts")
+    pivots = index.where("pivot").select("part", F.col("id").alias("a"))
+    others = index.where("NOT pivot").select("part", F.col("id").alias("b"))
     pairs = (
         pivots.join(others, "part")
-        .where("a != b AND abs(length_a - length_b) <= 1")
+        .where("a != b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
         .join(words.select(F.col("id").alias("a"), F.col("word").alias("word")), "a")

@@ -188,6 +188,6 @@ def test_variants_of_odd_rows_and_none(spark):
 
 def test_pivots_are_the_rarest_pair_that_does_not_overlap():
     rarity = {"ab": 1, "bc": 1, "cd": 9, "de": 2}
-    places = spelling.prefix_places("abcde", rarity)
-    assert places == [0, 1, 3]
-    assert spelling.pivot_places("abcde", places, rarity) == [0, 3]
+    rarest, prefix = spelling.prefix_places("abcde", rarity)
+    assert rarest == prefix == [0, 1, 3]
+    assert spelling.pivot_places("abcde", rarest, rarity) == [0, 3]

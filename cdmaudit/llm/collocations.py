@@ -27,7 +27,7 @@ TEXT_SLICE = 1 << 20
 TAIL = 1 << 62  # codes from here on are hashes, smaller ones are ranks
 TILE_SIDE = 1 << 16
 FILTER_BITS = 1 << 26
-BUFFERED = 1 << 22
+BUFFERED = 1 << 21
 WORDS_KEPT = 400_000
 
 
@@ -256,18 +256,17 @@ class Tiles:
 
 
 def _encode(texts: DataFrame, codes: WordCodes) -> DataFrame:
-    """The texts as packed word codes, many texts of a language in one row, with a -1 between them."""
+    """The texts as packed word codes, each with a -1 at its end."""
+    end = np.array([-1], dtype="<i8").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = codes.lookup().__getitem__
         for batch in batches:
-            found: dict[str, list[np.ndarray]] = {}
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                own = found.setdefault(lang, [])
-                own += [np.fromiter(map(code, words), np.int64, len(words)) for words in words_of(text.as_py())]
-                own.append(np.array([-1]))
-            packed = [np.concatenate(parts).astype("<i8").tobytes() for parts in found.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(packed, pa.binary())], names=["lang", "codes"])
+            packed = []
+            for text in batch.column("text"):
+                parts = (np.fromiter(map(code, words), "<i8", len(words)).tobytes() for words in words_of(text.as_py()))
+                packed.append(b"".join([*parts, end]))
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(packed, pa.binary())], names=["lang", "codes"])
 
     return texts.mapInArrow(encode, "lang string, codes binary")
 
@@ -288,8 +287,11 @@ def _count_pairs(encoded: DataFrame, levels: list[PairCodes], tiles: Tiles, fewe
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "tile", "cells", "counts"])
 
         for batch in batches:
-            for lang, packed in zip(batch.column("lang").to_pylist(), batch.column("codes")):
-                words = np.frombuffer(packed.as_py(), dtype="<i8")
+            texts: dict[str, list[bytes]] = {}
+            for lang, packed in zip(batch.column("lang").to_pylist(), batch.column("codes").to_pylist()):
+                texts.setdefault(lang, []).append(packed)
+            for lang, parts in texts.items():
+                words = np.frombuffer(b"".join(parts), dtype="<i8")
                 for start in range(0, len(words), BUFFERED):  # neighbouring parts share the words of one phrase
                     part = words[start : start + BUFFERED + length]
                     phrases = phrase_codes(part, levels)

@@ -203,6 +203,68 @@ def defined_cohorts(
     return first_qualifying_entry(keyed, observation_period, "cohort_definition_id")
 
 
+# Cohorts with criteria in time: (cohort_definition_id, entry diagnosis, days observed before it).
+# Malignant growths of the prostate gland and of the ovary, with their descendants.
+DEFAULT_ENTRIES: tuple[tuple[int, int, int], ...] = ((1, 40000201, 365), (2, 40000203, 365))
+# What else must happen: (cohort_definition_id, domain, concept, number of dates, first day, last day).
+# A second diagnosis within a year; an outpatient visit from a month before to a year after entry.
+DEFAULT_REQUIREMENTS: tuple[tuple[int, str, int, int, int, int], ...] = (
+    (1, "diagnosis", 40000201, 2, 0, 365),
+    (2, "visit", 40000012, 1, -30, 365),
+)
+
+
+def entry_criteria(spark: SparkSession, entries: Iterable[tuple] = DEFAULT_ENTRIES) -> DataFrame:
+    return spark.createDataFrame(list(entries), "cohort_definition_id INT, concept_id BIGINT, days_observed INT")
+
+
+def further_criteria(spark: SparkSession, requirements: Iterable[tuple] = DEFAULT_REQUIREMENTS) -> DataFrame:
+    columns = "cohort_definition_id INT, domain STRING, concept_id BIGINT, n_dates INT, first_day INT, last_day INT"
+    return spark.createDataFrame(list(requirements), columns)
+
+
+def criteria_cohorts(entries: DataFrame, requirements: DataFrame, events: DataFrame, eras: DataFrame) -> DataFrame:
+    """Each person's earliest entry diagnosis that meets all criteria of a cohort.
+
+    ``entries`` has one row per cohort (see ``entry_criteria``).  ``requirements`` has any number per
+    cohort: events of a concept on at least ``n_dates`` dates, from ``first_day`` to ``last_day`` counted
+    from entry.  ``events`` has db, person_id, domain, concept_id and event_date; a diagnosis counts under
+    each concept that covers it.  ``eras`` are continuous observation eras: entry must lie in one that
+    began ``days_observed`` or more days before, and the entry lasts until its end.
+    """
+    dates = events.where(F.col("event_date").isNotNull()).select(DB, "person_id", "domain", "concept_id", "event_date").distinct()
+    era_start, era_end = F.col("era_start_date"), F.col("era_end_date")
+    candidates = (
+        dates.where("domain = 'diagnosis'")
+        .join(entries, "concept_id")
+        .join(eras, [DB, "person_id"])
+        .where(F.col("event_date").between(era_start, era_end) & (F.datediff("event_date", era_start) >= F.col("days_observed")))
+        .select(DB, "cohort_definition_id", "person_id", F.col("event_date").alias("entry_date"), "era_end_date")
+    )
+    numbered = requirements.withColumn("requirement", F.monotonically_increasing_id())
+    needed = numbered.groupBy("cohort_definition_id").agg(F.count(F.lit(1)).alias("needed"))
+    further = dates.join(numbered, ["domain", "concept_id"]).drop("domain", "concept_id")
+    entry = [DB, "cohort_definition_id", "person_id", "entry_date"]
+    met = (
+        candidates.join(further, [DB, "cohort_definition_id", "person_id"])
+        .where(F.datediff("event_date", "entry_date").between(F.col("first_day"), F.col("last_day")))
+        .groupBy(*entry, "requirement", "n_dates")
+        .agg(F.count(F.lit(1)).alias("found"))
+        .where("found >= n_dates")
+        .groupBy(*entry)
+        .agg(F.count(F.lit(1)).alias("met"))
+    )
+    accepted = candidates.join(met, entry, "left").join(needed, "cohort_definition_id", "left").where("coalesce(met, 0) = coalesce(needed, 0)")
+    first = accepted.groupBy(DB, "cohort_definition_id", "person_id").agg(F.min(F.struct("entry_date", "era_end_date")).alias("first"))
+    return first.select(
+        DB,
+        "cohort_definition_id",
+        F.col("person_id").alias("subject_id"),
+        F.col("first.entry_date").alias("cohort_start_date"),
+        F.col("first.era_end_date").alias("cohort_end_date"),
+    )
+
+
 def add_cohort_name(cohorts: DataFrame, settings: DataFrame) -> DataFrame:
     """Add ``cohort_name`` by cohort definition id; ids without a setting get NULL.
 

@@ -34,7 +34,8 @@ def concept_descendants(
 ) -> DataFrame:
     """Every (ancestor, descendant) pair of the hierarchy with the fewest and most levels between.
 
-    Every concept is also paired with itself at level 0.  The hierarchy must have no cycles.
+    Every concept is also paired with itself at level 0.  A concept that is its own ancestor makes
+    the job fail, naming it.
     """
     checkpoint_root(concept.sparkSession)
     edges = hierarchy_edges(concept_relationship, relationship_id).checkpoint()
@@ -49,7 +50,10 @@ def concept_descendants(
             .distinct()
             .checkpoint()
         )
-        if step.isEmpty():
+        pairs = step.agg(F.count(F.lit(1)).alias("n"), F.min(F.when(F.col(ANCESTOR) == F.col(DESCENDANT), F.col(ANCESTOR))).alias("cyclic")).first()
+        if pairs["cyclic"] is not None:
+            raise ValueError(f"concept {pairs['cyclic']} is its own ancestor through {relationship_id!r} links")
+        if not pairs["n"]:
             break
         depth += 1
         levels.append(step.withColumn("level", F.lit(depth)))

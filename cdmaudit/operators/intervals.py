@@ -1,10 +1,10 @@
-"""Person periods and monthly interval endpoint counts."""
+"""Person periods, continuous observation eras and monthly interval endpoint counts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmaudit.functions.columns import month_start, sex_label
@@ -27,6 +27,31 @@ def person_periods(person: DataFrame, observation_period: DataFrame) -> DataFram
     return p.join(op, [DB, "person_id"], "left")
 
 
+def observation_eras(observation_period: DataFrame) -> DataFrame:
+    """Each person's observation periods, merged where they overlap or one follows the other by a day.
+
+    Periods without an end, or with an end before their start, are left out.  Repeated rows change
+    nothing.  Returns ``db``, ``person_id``, ``era_start_date``, ``era_end_date`` and ``n_periods``.
+    """
+    start, end = F.col("observation_period_start_date"), F.col("observation_period_end_date")
+    by_start = Window.partitionBy(DB, "person_id").orderBy(start, end)
+    # An era begins where no earlier period reaches the day before.
+    reached = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.datediff(start, reached) <= 1, 0).otherwise(1)
+    return (
+        observation_period.where(end >= start)
+        .withColumn("begins", begins)
+        .withColumn("era", F.sum("begins").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(DB, "person_id", "era")
+        .agg(
+            F.min(start).alias("era_start_date"),
+            F.max(end).alias("era_end_date"),
+            F.count_distinct("observation_period_id").alias("n_periods"),
+        )
+        .drop("era")
+    )
+
+
 def interval_endpoint_counts(
     df: DataFrame,
     start: str,

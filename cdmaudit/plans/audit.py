@@ -191,13 +191,16 @@ def event_date_checks(lake: Lake) -> DataFrame:
 def reconcile_records(lake: Lake, old: str, new: str) -> DataFrame:
     """Per event table, how many records were kept, changed, dropped or added between the releases.
 
-    A record is one id.  Its columns are compared as one struct, so every column of the table counts.
+    A record is one id.  Every column of the table counts; only a digest of them is shuffled.
     """
     known = lake.table("person").where(F.col(DB) == new).select("person_id").distinct().withColumn("known", F.lit(True))
     parts = []
     for name, (key, date) in DATED_TABLES.items():
         events = lake.table(name)
-        content = F.struct(*sorted(c for c in events.columns if c not in (DB, RELEASE_COLUMN)))
+        columns = [F.col(f"`{c}`") for c in sorted(events.columns) if c not in (DB, RELEASE_COLUMN)]
+        # Hashing passes over NULLs, so their places are hashed as well.
+        digests = [F.xxhash64(F.lit(seed), *columns, *[c.isNull() for c in columns]).alias(f"digest_{seed}") for seed in (1, 2)]
+        content = F.struct("person_id", *digests)
 
         def of(label: str, value: Column) -> Column:
             return F.max(F.when(F.col(DB) == label, value))

@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from threading import RLock
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -25,9 +27,10 @@ from cdmaudit.operators.counts import (
     yearly_counts,
 )
 from cdmaudit.operators.hierarchy import concept_descendants
-from cdmaudit.operators.intervals import interval_endpoint_counts, person_periods
+from cdmaudit.operators.intervals import interval_endpoint_counts, observation_eras, person_periods
 from cdmaudit.operators.lookup import add_concept, add_sex, vocabulary_counts
 from cdmaudit.schemas import DB, EVENT_TABLES, NULL_PROFILED_TABLES, RESULT_SCHEMAS
+from cdmaudit.session import stored
 from cdmaudit.sources.lake import Lake
 
 MIN_COUNT = 5
@@ -40,6 +43,10 @@ COHORT_DOMAINS: tuple[tuple[str, str, str], ...] = (
 )
 
 
+# Event tables whose summary also counts each concept.
+COUNTED_CONCEPTS = {"measurement": "measurement_concept_id"}
+
+
 @dataclass(frozen=True)
 class ReleaseInfo:
     """Descriptive values of one release that the data itself does not hold."""
@@ -64,40 +71,21 @@ def cdm_snapshot(
 ) -> DataFrame:
     """One row per release: descriptive values, person rows and the latest observation end.
 
-    Descriptive values come from the lake's ``cdm_source`` and ``vocabulary`` tables when it has
-    them, else from ``info`` (a small parameter table, one row per release).
+    The descriptive values are those that ``info`` gives for a release, unchanged, and NULL without it.
+    ``audit.describe_releases`` reads them from the lake's own metadata tables instead.
     """
-    spark = lake.spark
     persons = lake.table("person").groupBy(DB).agg(F.count(F.lit(1)).alias("person_count"))
     latest = lake.table("observation_period").groupBy(DB).agg(
         F.max("observation_period_end_date").alias("latest_observation_period_end_date")
     )
-    out = persons.join(latest, DB, "full")
-    if lake.has("cdm_source"):
-        src = lake.table("cdm_source").groupBy(DB).agg(
-            F.first("cdm_source_name").alias("cdm_name"),
-            F.first("cdm_version").alias("cdm_version"),
-            F.first("cdm_release_date").alias("cdm_release_date"),
-        )
-    else:
-        rows = [(k, v.cdm_name, v.cdm_version, v.cdm_release_date) for k, v in (info or {}).items()]
-        src = spark.createDataFrame(
-            rows, f"{DB} STRING, cdm_name STRING, cdm_version STRING, cdm_release_date DATE"
-        )
-    if lake.has("vocabulary"):
-        voc = (
-            lake.table("vocabulary")
-            .where(F.col("vocabulary_id") == "None")
-            .groupBy(DB)
-            .agg(F.first("vocabulary_version").alias("vocabulary_version"))
-        )
-    else:
-        rows = [(k, v.vocabulary_version) for k, v in (info or {}).items()]
-        voc = spark.createDataFrame(rows, f"{DB} STRING, vocabulary_version STRING")
+    rows = [(k, v.cdm_name, v.cdm_version, v.cdm_release_date, v.vocabulary_version) for k, v in (info or {}).items()]
+    given = lake.spark.createDataFrame(
+        rows, f"{DB} STRING, cdm_name STRING, cdm_version STRING, cdm_release_date DATE, vocabulary_version STRING"
+    )
     snap = F.lit(snapshot_date).cast("date") if snapshot_date else F.current_date()
     return (
-        out.join(F.broadcast(src), DB, "left")
-        .join(F.broadcast(voc), DB, "left")
+        persons.join(latest, DB, "full")
+        .join(F.broadcast(given), DB, "left")
         .select(
             DB,
             "cdm_name",
@@ -135,7 +123,34 @@ def death_by_year(lake: Lake, min_count: int = MIN_COUNT) -> DataFrame:
     return suppress_small_counts(counts, ["n"], min_count)
 
 
-def table_counts(lake: Lake, literal: bool = False) -> DataFrame:
+def table_summary(lake: Lake, nulls: bool = False) -> DataFrame:
+    """Records and distinct persons of each event table, overall and for some tables per concept.
+
+    One scan of a table gives all of its counts.  Returns ``db``, ``table``, ``whole`` (true in the row
+    of the whole table), ``concept_id``, ``n_rec``, ``n_sub`` and ``n_na``: with ``nulls``, the number of
+    NULLs in each column of a whole table.
+    """
+    parts = []
+    for name in EVENT_TABLES:
+        if not lake.has(name):
+            continue
+        rows = lake.table(name)
+        columns = [c for c in rows.columns if c != DB] if nulls and name in NULL_PROFILED_TABLES else []
+        n_na = F.create_map(*[x for c in columns for x in (F.lit(c), F.count_if(F.col(f"`{c}`").isNull()))]) if columns else F.lit(None)
+        concept = COUNTED_CONCEPTS.get(name)
+        sets = [[DB], [DB, concept]] if concept else [[DB]]
+        counts = rows.groupingSets(sets, *sets[-1]).agg(
+            F.count(F.lit(1)).alias("n_rec"),
+            F.count_distinct("person_id").alias("n_sub"),
+            n_na.cast("map<string,bigint>").alias("n_na"),
+            (F.grouping_id() > 0 if concept else F.lit(True)).alias("whole"),
+        )
+        concept_id = (F.col(concept) if concept else F.lit(None)).cast("bigint").alias("concept_id")
+        parts.append(counts.select(DB, F.lit(name).alias("table"), "whole", concept_id, "n_rec", "n_sub", "n_na"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def table_counts(lake: Lake, literal: bool = False, summary: DataFrame | None = None) -> DataFrame:
     """Records and distinct persons in each event table; zeros where a table is absent or empty.
 
     ``literal`` reproduces a subject count that counts one constant: 1 for a table with rows.
@@ -144,9 +159,12 @@ def table_counts(lake: Lake, literal: bool = False) -> DataFrame:
     found = lake.table("person").select(DB).distinct().withColumns(
         {"n_rec": F.lit(0).cast("bigint"), "n_sub": F.lit(0).cast("bigint"), "table": F.lit(None).cast("string")}
     )
-    for name in EVENT_TABLES:
-        if lake.has(name):
-            found = found.unionByName(record_subject_counts(lake.table(name)).withColumn("table", F.lit(name)))
+    if summary is not None:
+        found = found.unionByName(summary.where("whole").select(DB, "n_rec", "n_sub", "table"))
+    else:
+        for name in EVENT_TABLES:
+            if lake.has(name):
+                found = found.unionByName(record_subject_counts(lake.table(name)).withColumn("table", F.lit(name)))
 
     def of(table: str, count: str):
         return F.sum(F.when(F.col("table") == table, F.col(count)).otherwise(0)).cast("bigint").alias(count)
@@ -291,9 +309,15 @@ def obs_nationality(
     return suppress_small_counts(counts, ["n"], min_count)
 
 
-def measurements_concepts(lake: Lake, min_count: int | None = MIN_COUNT, approximate: bool = False) -> DataFrame:
+def measurements_concepts(
+    lake: Lake, min_count: int | None = MIN_COUNT, approximate: bool = False, summary: DataFrame | None = None
+) -> DataFrame:
     """Records and distinct persons per measurement concept, with the concept name."""
-    counts = record_subject_counts(lake.table("measurement"), (DB, "measurement_concept_id"), approximate=approximate)
+    if summary is not None:
+        found = summary.where("table = 'measurement' AND NOT whole")
+        counts = found.select(DB, F.col("concept_id").alias("measurement_concept_id"), "n_rec", "n_sub")
+    else:
+        counts = record_subject_counts(lake.table("measurement"), (DB, "measurement_concept_id"), approximate=approximate)
     named = add_concept(counts, lake.table("concept"), "measurement_concept_id").select(
         DB, "measurement_concept_id", "concept_name", "n_rec", "n_sub"
     )
@@ -387,8 +411,12 @@ def drugs_id_n(lake: Lake, min_count: int = MIN_COUNT, summary: DataFrame | None
 # --- completeness -----------------------------------------------------------------------------
 
 
-def table_cols_na(lake: Lake) -> DataFrame:
+def table_cols_na(lake: Lake, summary: DataFrame | None = None) -> DataFrame:
     """Null profile of every column of each non-empty event table, percentage to 3 places."""
+    if summary is not None:
+        long = summary.where("whole").select(DB, "table", F.col("n_rec").alias("n_total"), F.explode("n_na").alias("variable", "n_na"))
+        share = F.bround(F.try_divide(F.col("n_na").cast("double"), F.col("n_total")) * 100.0, 3).alias("pct_na")
+        return long.select(DB, "table", "variable", "n_na", "n_total", share)
     out = lake.spark.createDataFrame([], f"{DB} STRING, {RESULT_SCHEMAS['table_cols_na']}")
     for name in NULL_PROFILED_TABLES:
         if not lake.has(name):
@@ -434,6 +462,29 @@ def defined_cohorts(lake: Lake, desc: DataFrame | None = None, definitions=K.DEF
     )
 
 
+def criteria_cohorts(
+    lake: Lake, desc: DataFrame | None = None, entries=K.DEFAULT_ENTRIES, requirements=K.DEFAULT_REQUIREMENTS
+) -> DataFrame:
+    """Cohorts from full criteria; a diagnosis also counts under the ancestors of its concept."""
+    desc = desc if desc is not None else descendants(lake)
+    wanted = sorted({e[1] for e in entries} | {r[2] for r in requirements if r[1] == "diagnosis"})
+    covered = desc.where(F.col(K.ANCESTOR).isin(wanted)).select(DB, F.col(K.ANCESTOR).alias("concept_id"), F.col(K.DESCENDANT).alias("recorded"))
+    conditions = lake.table("condition_occurrence").select(
+        DB, "person_id", F.col("condition_concept_id").alias("recorded"), F.col("condition_start_date").alias("event_date")
+    )
+    diagnoses = conditions.join(stored(covered, "covered-concepts"), [DB, "recorded"]).withColumn("domain", F.lit("diagnosis")).drop("recorded")
+    visits = lake.table("visit_occurrence").select(
+        DB, "person_id", F.col("visit_concept_id").alias("concept_id"), F.col("visit_start_date").alias("event_date"), F.lit("visit").alias("domain")
+    )
+    visits = visits.where(F.col("concept_id").isin(sorted({r[2] for r in requirements if r[1] == "visit"})))
+    return K.criteria_cohorts(
+        K.entry_criteria(lake.spark, entries),
+        K.further_criteria(lake.spark, requirements),
+        diagnoses.unionByName(visits),
+        observation_eras(lake.table("observation_period")),
+    )
+
+
 def named_defined_cohorts(lake: Lake, desc: DataFrame | None = None, names=K.DEFAULT_COHORT_NAMES) -> DataFrame:
     return K.add_cohort_name(defined_cohorts(lake, desc), K.cohort_settings(lake.spark, names))
 
@@ -481,13 +532,47 @@ CORE_RESULTS = (
 )
 EXTRA_RESULTS = ("table_cols_na", "conditions_source_vocabularies")
 
+# The tables from which each result is computed.  That of "pregnancies" has a name of the site's choice.
+RESULT_TABLES: dict[str, tuple[str, ...]] = {
+    "cdm_snapshot": ("person", "observation_period"),
+    "birth": ("person", "observation_period"),
+    "observation_period_months": ("person", "observation_period"),
+    "death_by_year": ("death",),
+    "table_counts": EVENT_TABLES,
+    "fact_relationship": ("fact_relationship", "concept"),
+    "pregnancies": (),
+    "source_to_concept_copy": ("source_to_concept_map",),
+    "procedures_by_vocabulary": ("procedure_occurrence", "concept"),
+    "observation_source_values": ("observation", "concept", "concept_relationship", "source_to_concept_map"),
+    "obs_nationality": ("person", "observation"),
+    "measurements_concepts": ("measurement", "concept"),
+    "visits_by_year": ("visit_occurrence", "concept"),
+    "drug_quantity": ("drug_exposure", "concept"),
+    "drug_days_supply": ("drug_exposure", "concept"),
+    "drug_source_values": ("drug_exposure",),
+    "drug_source_values_id0_n": ("drug_exposure",),
+    "drugs_id_n": ("drug_exposure",),
+    "cancer_sex": ("condition_occurrence", "observation_period", "person", "concept", "concept_relationship"),
+    "conditions_medications": ("condition_occurrence", "drug_exposure", "observation_period", "concept", "concept_relationship"),
+    "table_cols_na": NULL_PROFILED_TABLES,
+    "conditions_source_vocabularies": ("condition_occurrence", "concept"),
+}
+UNMASKED_RESULTS = (
+    "cdm_snapshot",
+    "table_counts",
+    "source_to_concept_copy",
+    "drug_source_values",
+    "table_cols_na",
+    "conditions_source_vocabularies",
+)
+
 
 class ReleaseProfile:
     """Lazy result tables of a lake's releases that share their intermediates.
 
-    Person periods, the drug summary and the hierarchy closure are each computed once and
-    persisted (memory, spilling to disk) when the first result that needs them runs; lost blocks
-    are recomputed from the plan.
+    Person periods, the table and drug summaries and the hierarchy closure are each computed once
+    and persisted (memory, spilling to disk) when the first result that needs them runs; lost blocks
+    are recomputed from the plan.  Several threads may ask for results at the same time.
     """
 
     def __init__(
@@ -506,11 +591,18 @@ class ReleaseProfile:
         self.pregnancy_table = pregnancy_table
         self.extras = extras
         self._shared: dict[str, DataFrame] = {}
+        self._sharing = RLock()
 
     def _persisted(self, key: str, build) -> DataFrame:
-        if key not in self._shared:
-            self._shared[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
-        return self._shared[key]
+        with self._sharing:
+            if key not in self._shared:
+                self._shared[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+            return self._shared[key]
+
+    def tables_of(self, name: str) -> tuple[str, ...]:
+        """The tables of this lake from which a result is computed."""
+        tables = (self.pregnancy_table,) if name == "pregnancies" else RESULT_TABLES[name]
+        return tuple(t for t in tables if t and self.lake.has(t))
 
     def release_shared(self) -> None:
         for df in self._shared.values():
@@ -542,19 +634,22 @@ class ReleaseProfile:
         def desc() -> DataFrame:
             return self._persisted("descendants", lambda: descendants(lake))
 
+        def tables() -> DataFrame:
+            return self._persisted("tables", lambda: table_summary(lake, nulls=self.extras))
+
         build = {
             "cdm_snapshot": lambda: cdm_snapshot(lake, self.info, self.snapshot_date),
             "birth": lambda: birth(lake, k, periods=periods()),
             "observation_period_months": lambda: observation_period_months(lake, k, periods=periods()),
             "death_by_year": lambda: death_by_year(lake, k),
-            "table_counts": lambda: table_counts(lake),
+            "table_counts": lambda: table_counts(lake, summary=tables()),
             "fact_relationship": lambda: fact_relationship(lake, k),
             "pregnancies": lambda: pregnancies(lake, self.pregnancy_table, k),
             "source_to_concept_copy": lambda: source_to_concept_copy(lake),
             "procedures_by_vocabulary": lambda: procedures_by_vocabulary(lake, k),
             "observation_source_values": lambda: observation_source_values(lake, k),
             "obs_nationality": lambda: obs_nationality(lake, k),
-            "measurements_concepts": lambda: measurements_concepts(lake, k),
+            "measurements_concepts": lambda: measurements_concepts(lake, k, summary=tables()),
             "visits_by_year": lambda: visits_by_year(lake, k),
             "drug_quantity": lambda: drug_quantity(lake, k, summary()),
             "drug_days_supply": lambda: drug_days_supply(lake, k, summary()),
@@ -563,7 +658,7 @@ class ReleaseProfile:
             "drugs_id_n": lambda: drugs_id_n(lake, k, summary()),
             "cancer_sex": lambda: cancer_sex(lake, k, desc()),
             "conditions_medications": lambda: conditions_medications(lake, k, concept_cohorts(lake, desc())),
-            "table_cols_na": lambda: table_cols_na(lake),
+            "table_cols_na": lambda: table_cols_na(lake, tables() if self.extras else None),
             "conditions_source_vocabularies": lambda: conditions_source_vocabularies(lake),
         }
         return build[name]()

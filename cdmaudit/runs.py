@@ -19,18 +19,20 @@ from cdmaudit.operators.counts import (
     yearly_counts as _yearly_counts,
 )
 from cdmaudit.operators.intervals import interval_endpoint_counts as _interval_endpoint_counts
+from cdmaudit.operators.intervals import observation_eras as _observation_eras
 from cdmaudit.operators.intervals import person_periods as _person_periods
 from cdmaudit.operators.lookup import add_concept as _add_concept
 from cdmaudit.operators.lookup import add_sex as _add_sex
 from cdmaudit.operators.lookup import vocabulary_counts as _vocabulary_counts
 from cdmaudit.plans import audit as A
 from cdmaudit.plans import compare as C
+from cdmaudit.plans import explain as E
 from cdmaudit.plans import jobs as J
 from cdmaudit.plans import profile as P
 from cdmaudit.schemas import CLINICAL_TABLES, DB, TABLE_COLUMNS, VOCABULARY_TABLES
 from cdmaudit.session import work_dir
 from cdmaudit.sources import fs, store
-from cdmaudit.sources.jdbc import JdbcLake
+from cdmaudit.sources.jdbc import JdbcLake, copy_tables
 from cdmaudit.sources.lake import Lake
 from cdmaudit.streaming import measurement_counts as S
 
@@ -117,6 +119,29 @@ def profile_release(spark: SparkSession, lake_dir: str, root: str | None = None,
     return J.profile_release(Lake(spark, lake_dir), root or work_dir(spark, "profile"), min_count)
 
 
+def profile_release_jdbc(
+    spark: SparkSession,
+    connections: dict[str, str],
+    properties: dict[str, str] | None = None,
+    root: str | None = None,
+    min_count: int = MIN_COUNT,
+    schema: str | None = None,
+    rows_per_slice: int = 1_000_000,
+) -> DataFrame:
+    """``profile_release`` over releases held in SQL databases, one JDBC URL per release label.
+
+    Each table is read once; the profile is computed from the copy.
+    """
+    source = JdbcLake(spark, connections, properties, schema=schema, rows_per_slice=rows_per_slice)
+    copy = copy_tables(source, work_dir(spark, "copied-tables"))
+    return J.profile_release(copy, root or work_dir(spark, "profile"), min_count)
+
+
+def refresh_profile(spark: SparkSession, lake_dir: str, root: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Recompute the results stored under ``root`` whose tables or mask changed; reuse the rest."""
+    return J.refresh_profile(Lake(spark, lake_dir), root, min_count)
+
+
 def read_profile(spark: SparkSession, lake_dir: str, root: str | None = None) -> DataFrame:
     """Profile the lake into a store (unless given one), then load each release's results."""
     lake = Lake(spark, lake_dir)
@@ -199,6 +224,10 @@ def person_periods(spark: SparkSession, lake_dir: str) -> DataFrame:
     return _person_periods(lake.table("person"), lake.table("observation_period"))
 
 
+def observation_eras(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return _observation_eras(Lake(spark, lake_dir).table("observation_period"))
+
+
 def record_subject_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
     return _record_subject_counts(Lake(spark, lake_dir).table("drug_exposure"), (DB, "drug_type_concept_id"))
 
@@ -368,6 +397,10 @@ def defined_cohorts(spark: SparkSession, lake_dir: str) -> DataFrame:
     return P.defined_cohorts(Lake(spark, lake_dir))
 
 
+def criteria_cohorts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return P.criteria_cohorts(Lake(spark, lake_dir))
+
+
 def add_cohort_name(spark: SparkSession, lake_dir: str) -> DataFrame:
     return P.named_defined_cohorts(Lake(spark, lake_dir))
 
@@ -541,6 +574,38 @@ def reconcile_records(spark, lake_dir, old=None, new=None) -> DataFrame:
     return A.reconcile_records(lake, old, new)
 
 
+def concept_moves(spark, lake_dir, old=None, new=None) -> DataFrame:
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    return E.concept_moves(lake, old, new, MIN_COUNT)
+
+
+def concept_use_checks(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return E.concept_use_checks(Lake(spark, lake_dir))
+
+
+def mapping_checks(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return E.mapping_checks(Lake(spark, lake_dir))
+
+
+def value_shifts(spark, lake_dir, old=None, new=None) -> DataFrame:
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    return E.value_shifts(lake, old, new, MIN_COUNT)
+
+
+def lost_subjects(spark, lake_dir, root: str | None = None, old=None, new=None) -> DataFrame:
+    """Persons lost and gained per measurement concept, from summaries stored under ``root``."""
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    root = root or work_dir(spark, "subjects")
+    for label in (old, new):
+        E.store_measurement_subjects(lake, root, label)
+    return E.lost_subjects(spark, root, old, new)
+
+
+def renamed_source_codes(spark, lake_dir, old=None, new=None) -> DataFrame:
+    lake, old, new = _compared(spark, lake_dir, old, new)
+    return E.renamed_source_codes(lake.table("source_to_concept_map"), old, new)
+
+
 def release_issues(spark, lake_dir, root: str | None = None, old=None, new=None) -> DataFrame:
     """Everything that the comparisons flag, stored as one table under ``root`` and read back."""
     issues = A.release_issues(

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Profile results are computed several at a time; small ones then needn't wait for large ones.
+    "spark.scheduler.mode": "FAIR",
 }
 
 

@@ -9,7 +9,7 @@ still prune unused columns and push filters (including a release filter) into th
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ class Lake:
 
     ``location`` is a folder holding ``<table>.parquet`` (a file or a folder of files, possibly
     partitioned by ``cdm_release``) or, with ``catalog=True``, a catalog database name.
-    ``releases`` restricts every table to those release labels.
+    ``releases`` restricts every table to those release labels.  ``tables`` holds DataFrames that take
+    the place of stored tables, or add to them: an extension table built elsewhere, a corrected table.
     """
 
     def __init__(
@@ -59,27 +60,33 @@ class Lake:
         releases: Iterable[str] | None = None,
         catalog: bool = False,
         file_format: str = "parquet",
+        tables: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.location = location
         self.releases = tuple(releases) if releases is not None else None
         self.catalog = catalog
         self.file_format = file_format
+        self.tables = dict(tables or {})
         self._cache: dict[str, DataFrame] = {}
 
     def only(self, *releases: str) -> "Lake":
         """The same lake restricted to some releases."""
-        return Lake(self.spark, self.location, releases, self.catalog, self.file_format)
+        return Lake(self.spark, self.location, releases, self.catalog, self.file_format, self.tables)
 
     def _path(self, name: str) -> str:
         return fs.join(self.location, f"{name}.{self.file_format}")
 
     def has(self, name: str) -> bool:
+        if name in self.tables:
+            return True
         if self.catalog:
             return bool(self.spark.catalog.tableExists(f"{self.location}.{name}"))
         return fs.exists(self.spark, self._path(name))
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         if self.catalog:
             return self.spark.table(f"{self.location}.{name}")
         path = self._path(name)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cdmaudit.functions.columns import share_label, value_class
@@ -235,3 +236,13 @@ def test_unmapped_record_share_null_guard_and_skip(spark):
     skip = {r.drug_concept_id: (r.n, r.n_tot, r.label, r.n_masked) for r in
             C.unmapped_record_share(id0, idn, "r0", "r1", skip_masked=True).collect()}
     assert skip == {"id=0": (10, 40, "10 (25%)", 1), "id": (30, 40, "30 (75%)", 0)}
+
+
+def test_a_cycle_in_the_hierarchy_fails(spark):
+    from cdmaudit.operators.hierarchy import concept_descendants
+
+    concept = spark.createDataFrame([("r1", i) for i in range(1, 5)], "db STRING, concept_id BIGINT")
+    links = [("r1", 1, 2, "Subsumes"), ("r1", 2, 3, "Subsumes"), ("r1", 3, 2, "Subsumes"), ("r1", 3, 4, "Subsumes")]
+    table = spark.createDataFrame(links, "db STRING, concept_id_1 BIGINT, concept_id_2 BIGINT, relationship_id STRING")
+    with pytest.raises(ValueError, match="concept [23] is its own ancestor"):
+        concept_descendants(concept, table)

@@ -8,9 +8,13 @@ mixed case and spaces.
 import datetime
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from cdmaudit import runs
+from cdmaudit.plans import jobs as J
+from cdmaudit.schemas import CLINICAL_TABLES, VOCABULARY_TABLES
+from cdmaudit.sources import store
 from cdmaudit.sources.jdbc import JdbcLake
 from cdmaudit.sources.lake import Lake
 from tests.helpers import rows_of, write_lake
@@ -80,3 +84,44 @@ def test_release_restriction_and_presence(spark, scratch):
     assert db.only("r2").release_labels() == ["r2"]
     assert db.has("person") and not db.has("pregnancy_episode")
     assert sorted(r[0] for r in db.only("r2").table("person").select("db").distinct().collect()) == ["r2"]
+
+
+def test_slices_follow_the_persons_not_the_range_of_ids(spark):
+    """Made-up ids, nearly all of them close together and one far away."""
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:10]}"
+    ids = spark.range(1000).selectExpr("IF(id = 999, 9000000000000, id) AS person_id", "CAST(1 AS BIGINT) AS gender_concept_id", "1950 AS year_of_birth")
+    ids.write.format("jdbc").option("url", f"{url};create=true").option("dbtable", "person").options(**DERBY).save()
+    persons = JdbcLake(spark, {"r1": url}, DERBY, rows_per_slice=100).table("person")
+    sizes = [r["count"] for r in persons.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 110 and sum(sizes) == 1000
+
+
+def test_profile_from_databases_equals_the_one_from_files(spark, data_dir, scratch):
+    """One of the releases lacks two tables."""
+    folder = f"{data_dir}/sf0.001"
+    files = Lake(spark, folder)
+    old, new = files.release_labels()
+    connections, kept = {}, {}
+    for name in (*CLINICAL_TABLES, *VOCABULARY_TABLES):
+        rows = files.raw(name)
+        kept[name] = rows.where(F.col("cdm_release") != old) if name in ("death", "procedure_occurrence") else rows
+    for label in (old, new):
+        connections[label] = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:10]}"
+        for name, rows in kept.items():
+            own = rows.where(F.col("cdm_release") == label).drop("cdm_release")
+            if label == new or name not in ("death", "procedure_occurrence"):
+                own.write.format("jdbc").option("url", f"{connections[label]};create=true").option("dbtable", name).options(**DERBY).save()
+    from_databases = runs.profile_release_jdbc(spark, connections, DERBY, f"{scratch}/a", rows_per_slice=300)
+    from_files = J.profile_release(Lake(spark, folder, tables=kept), f"{scratch}/b")
+    assert rows_of(from_databases) == rows_of(from_files)
+    for label in (old, new):
+        one, other = (store.read_profile(spark, f"{scratch}/{x}", label) for x in "ab")
+        assert set(one) == set(other)
+        for name in one:
+            assert rows_of(one[name]) == rows_of(other[name]), name
+
+
+def test_a_failed_read_is_not_an_absent_table(spark):
+    lake = JdbcLake(spark, {"r1": "jdbc:derby:memory:no_such_database"}, DERBY)
+    with pytest.raises(Exception, match="(?i)database"):
+        lake.has("person")

@@ -16,9 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdmaudit.llm.scratch import Scratch
+
 # Languages without an entry are a family of their own.
 FAMILIES = {
     "germanic": ("en", "de", "nl", "sv", "da", "no", "is"),
@@ -88,6 +90,8 @@ class LanguageModel:
 
     def predict(self, vectors: np.ndarray) -> tuple[list[str], np.ndarray]:
         names = tuple(self.families)
+        if not names:
+            return [UNDETERMINED] * len(vectors), np.zeros(len(vectors))
         family, score = self._vote(vectors, names)
         found = np.empty(len(vectors), dtype=object)
         for i, name in enumerate(names):
@@ -102,28 +106,30 @@ class LanguageModel:
 def learn_languages(
     docs: DataFrame, families: Mapping[str, tuple[str, ...]] = FAMILIES, rows_per_language: int = 500
 ) -> LanguageModel:
-    """Train on about ``rows_per_language`` documents of each value of ``lang``.
+    """Train on up to ``rows_per_language`` different texts of each value of ``lang``.
 
-    Rows without ``lang`` or without a letter are left out.  The sample takes rows by a hash of their
-    text.  Each machine trains in a task of its own; the driver gets the weights only.
+    Rows without ``lang`` or without a letter are left out.  The texts with the lowest hashes are taken,
+    each once however many copies it has.  Each machine trains in a task of its own; the driver gets the
+    weights only.  Without any labelled row the model knows no language.
     """
-    known = docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no document has both a text and a language")
-    of = {lang: next((f for f, members in families.items() if lang in members), f"only {lang}") for lang in sorted(counts)}
+    known = docs.select("lang", "text", F.xxhash64("text").alias("text_hash")).where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+    lowest = Window.partitionBy("lang").orderBy("text_hash")
+    chosen = known.select("lang", "text_hash").distinct().withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= rows_per_language)
+    chosen = Scratch(docs.sparkSession, "languages").save(chosen.drop("place"), "chosen")
+    langs = sorted(row["lang"] for row in chosen.select("lang").distinct().collect())
+    of = {lang: next((f for f, members in families.items() if lang in members), f"only {lang}") for lang in langs}
     grouped = {family: tuple(lang for lang in of if of[lang] == family) for family in sorted(set(of.values()))}
 
     pairs = list(combinations(grouped, 2)) + [pair for langs in grouped.values() for pair in combinations(langs, 2)]
     roles = [(lang, a, b, 1 if lang == a or of[lang] == a else -1) for lang in of for a, b in pairs if {lang, of[lang]} & {a, b}]
     if not roles:
         return LanguageModel(grouped, {})
-    chance = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n)]), F.col("lang"))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < chance * (1 << 20))
+    # Copies of a text fall together before they leave their task.
+    sample = known.join(chosen, ["lang", "text_hash"]).groupBy("lang", "text_hash").agg(F.min("text").alias("text"))
 
     @F.pandas_udf("binary")
     def vectors(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: trigram_frequencies(t).tobytes() if LETTER(t) else None)
+        return texts.map(lambda t: trigram_frequencies(t).tobytes())
 
     def train(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         x = np.frombuffer(b"".join(rows["vector"]), dtype=np.float32).reshape(-1, DIMENSIONS)
@@ -132,14 +138,11 @@ def learn_languages(
     table = docs.sparkSession.createDataFrame(roles, "lang string, a string, b string, side int")
     trained = (
         sample.select("lang", vectors("text").alias("vector"))
-        .where("vector IS NOT NULL")
         .join(F.broadcast(table), "lang")
         .groupBy("a", "b")
         .applyInPandas(train, "a string, b string, weights binary")
     )
     machines = {(a, b): np.frombuffer(bytes(w), dtype=np.float32) for a, b, w in trained.collect()}
-    for pair in pairs:  # the sample may have missed a rare language
-        machines.setdefault(pair, np.zeros(DIMENSIONS + 1, dtype=np.float32))
     return LanguageModel(grouped, machines)
 
 

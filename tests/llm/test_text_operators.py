@@ -214,6 +214,22 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_id.identify_languages(no_documents(spark), model).count() == 0
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    text = {"en": "the weather is fine and the children walk home", "de": "das Wetter ist schön und die Kinder gehen heim"}
+    copies = spark.range(20_000).selectExpr("'en' AS lang", f"'{text['en']}' AS text")
+    others = spark.createDataFrame([("de", f"{text['de']} {i}") for i in range(40)], "lang string, text string")
+    model = language_id.learn_languages(copies.unionByName(others))
+    found = language_id.identify_languages(documents(spark, ["and the home is fine", "und das Wetter ist schön"]), model)
+    assert [r.language.lang_pred for r in found.orderBy("doc_id").collect()] == ["en", "de"]
+
+
+def test_without_labelled_rows_no_language_is_known(spark):
+    model = language_id.learn_languages(no_documents(spark))
+    found = language_id.identify_languages(documents(spark, ["some text", None]), model).collect()
+    assert {tuple(r.language) for r in found} == {("und", 0.0)}
+    assert language_id.identify_languages(no_documents(spark), model).count() == 0
+
+
 def test_one_known_language_needs_no_machine(spark):
     model = language_id.learn_languages(spark.createDataFrame([("en", "some text")], "lang string, text string"))
     found = language_id.identify_languages(documents(spark, ["other"]), model).first().language

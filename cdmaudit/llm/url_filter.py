@@ -64,9 +64,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links from a page's ``url`` to the address that its ``html`` redirects to or calls canonical.
 
-    Relative addresses are completed from the page's own.  An ampersand between the parts of a query may
+    Tags inside comments don't count.  Relative addresses are completed from the page's own.  An ampersand between the parts of a query may
     be escaped, as HTML asks for.  Pages without such a tag have no link.
     """
+    html = F.when(F.contains("html", F.lit("<!--")), F.regexp_replace("html", "(?s)<!--.*?(-->|$)", "")).otherwise(F.col("html"))
+    pages = pages.select("url", html.alias("html"))
     target = F.explode(F.array(F.regexp_extract("html", CANONICAL_LINK, 1), F.regexp_extract("html", META_REFRESH, 1)))
     found = pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", target.alias("to")).where("to != ''")
     found = found.withColumn("to", F.regexp_replace("to", "(?i)&(amp|#38|#x26);", "&"))
@@ -83,10 +85,24 @@ def alias_links(pages: DataFrame) -> DataFrame:
     return found.select("url", full.alias("to"))
 
 
+def resolved(path: Column) -> Column:
+    """The path without ``.`` and ``..``; an empty one is ``/``."""
+    parts = F.slice(F.split(path, "/"), F.lit(2), F.size(F.split(path, "/")))
+    up = F.element_at(parts, -1).isin(".", "..")  # such an end stands for a folder
+
+    def follow(kept: Column, part: Column) -> Column:
+        parent = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(part == "..", parent).when(part == ".", kept).otherwise(F.array_append(kept, part))
+
+    followed = F.aggregate(parts, F.array().cast("array<string>"), follow)
+    whole = F.concat(F.lit("/"), F.array_join(followed, "/"), F.when(up & (F.size(followed) > 0), "/").otherwise(""))
+    return F.when(path == "", "/").when(F.contains(path, F.lit("/.")), whole).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """Host, path and query: scheme and fragment don't tell pages apart."""
+    """Host, resolved path and query: scheme and fragment don't tell pages apart.  Empty without a host."""
     query = F.coalesce(F.regexp_extract(url, rf"(?s){URL_PARTS}(\?[^#]*)", 3), F.lit(""))
-    return F.concat(host_of(url), path_of(url), query)
+    return F.when(host_of(url) == "", "").otherwise(F.concat(host_of(url), resolved(path_of(url)), query))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, redirects: DataFrame | None = None) -> DataFrame:

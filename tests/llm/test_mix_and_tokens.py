@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from cdmaudit.llm import byte_bpe, mixing
 from tests.llm.helpers import ODD_ROWS, WORD, documents, no_documents, odd_documents
@@ -54,9 +55,15 @@ def test_mix_meets_its_targets_and_reruns_agree(spark):
     assert mixing.repeat_documents(mixing.mix_sources(docs)).count() == total
 
 
-def test_heavier_documents_are_drawn_more_often(spark):
-    from pyspark.sql import functions as F
+def test_a_very_long_document_leaves_no_gap(spark):
+    texts = ["w " * 100] * 3000 + ["w " * 100_000]
+    docs = documents(spark, texts, ["a"] * 3001).unionByName(documents(spark, ["w " * 400_000], ["b"]).withColumn("doc_id", F.lit(9000).cast("long")))
+    for seed in range(4):
+        rows = mixing.mix_sources(docs, shares=(1, 3), seed=seed).where("doc.source = 'a'").select("target", "size", "copies").collect()
+        assert abs(sum(r.size * r.copies for r in rows) - rows[0].target) <= 100
+
 
+def test_heavier_documents_are_drawn_more_often(spark):
     docs = documents(spark, ["one two three"] * 900, ["a" if i % 3 else "b" for i in range(900)])
     rows = mixing.mix_sources(docs, shares=(1, 3), weight=F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0)).collect()
     light, heavy = ([r.copies for r in rows if r.doc.source == "a" and r.doc.doc_id % 2 == odd] for odd in (1, 0))
@@ -109,6 +116,14 @@ def test_forgotten_pieces_are_encoded_again(ranks, monkeypatch, public_encoder):
     assert np.frombuffer(encoder.encode(text), "<i4").tolist() == public_encoder.encode_ordinary(text)
 
 
+def test_long_pieces_are_not_remembered(ranks, public_encoder):
+    encoder = byte_bpe.Encoder(byte_bpe.TokenTable(ranks))
+    text = " ".join("漢字" * n + "。" + "x" * n for n in range(1, 120))  # text without spaces, made up for the test
+    assert np.frombuffer(encoder.encode(text), "<i4").tolist() == public_encoder.encode_ordinary(text)
+    kept = [*encoder.pieces, *encoder.words]
+    assert kept and max(map(len, kept)) <= byte_bpe.LONGEST_CACHED
+
+
 def test_round_trip_of_odd_rows_and_of_none(spark, ranks):
     docs = odd_documents(spark, extra="decoded")
     encoded = byte_bpe.encode_texts(docs, ranks)

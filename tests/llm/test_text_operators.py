@@ -252,18 +252,27 @@ def test_clause_grammar():
     assert clauses("No blarg here") == {"denied insult": 1}
     assert clauses("It is not in any way at all blarg") == {"insult": 1}
     assert clauses("The witness wrote: what a blarg. Blarg") == {"reported insult": 1, "insult": 1}
-    assert clauses("I will hurt you") == {"aimed threat": 1} and clauses("you, we hurt") == {"threat": 1}
+    assert clauses("I will hurt you") == {"aimed threat": 1} and clauses("you, we will hurt") == {"threat": 1}
     assert clauses("nothing here") == clauses(None) == clauses("") == {}
 
 
 def test_targets_that_follow_in_the_same_clause():
     # Threats and the insult "blarg" are made up for the test.
-    assert clauses("They were killing them all") == clauses("Someone stabbed her") == {"aimed threat": 1}
+    assert clauses("We are going to kill them all") == clauses("Je tuerai ces gens") == {"aimed threat": 1}
     assert clauses("What a blarg you are") == {"aimed insult": 1}
-    assert clauses("We hurt, you see") == clauses("We hurt. You see") == {"threat": 1}
+    assert clauses("We will hurt, you see") == clauses("We will hurt. You see") == {"threat": 1}
     assert clauses("I will not kill you") == {"denied threat": 1}
 
 
+def test_violent_verbs_threaten_only_with_intent():
+    # Made-up sentences.
+    told = "The nurse shot him a smile and beat them at chess. They shot the film, they beat them again."
+    assert clauses(told) == clauses("They will come, someone stabbed her") == {}
+    model = toxicity.ToxicityModel(frozenset(), frozenset())
+    scores = [model.score(model.counter()(text)) for text in ("I will kill you", "I'll stab her", told, "I will not hurt you")]
+    assert [score >= 0.5 for score in scores] == [True, True, False, False]
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = random.Random(6)
     # Insults made up for the test; "zorgling" and "zorgish" share a beginning.
@@ -361,6 +370,47 @@ def test_relative_addresses_are_completed(spark):
     assert [r.to for r in url_filter.alias_links(table).collect()] == ["https://a.org/x/z", "https://a.org/z", "https://a.org/z", "https://a.org/x/z"]
 
 
+def test_equal_addresses_are_one_page(spark):
+    pages = [
+        page("https://a.org", '<link rel="canonical" href="https://shop.net/es/1">'),
+        page("http://A.org/"),
+        page("https://b.org/x/y/z", '<link rel="canonical" href="../q">'),
+        page("https://b.org/x/q", '<link rel="canonical" href="https://a.org/./c/..">'),
+        page("https://c.org/", '<!-- <link rel="canonical" href="https://a.org"> --> text'),
+    ]
+    assert [v for *_, v in judged(spark, pages)] == ["block", "block", "block", "block", "allow"]
+
+
+def test_dot_segments_are_resolved(spark):
+    paths = {"": "/", "/": "/", "/a/./b": "/a/b", "/a/../b": "/b", "/../../a/": "/a/", "/a/b/..": "/a/", "/a/.": "/a/", "/a/..": "/", "/.well/x..y": "/.well/x..y"}
+    table = spark.createDataFrame(list(paths.items()), "path string, expected string")
+    found = {r.path: r.found for r in table.withColumn("found", url_filter.resolved(F.col("path"))).collect()}
+    assert found == paths
+
+
+def test_verdicts_equal_brute_force_on_random_links(spark):
+    rng = random.Random(11)
+    urls = [f"https://{host}/{path}/{i % 4}" for i, (host, path) in enumerate([(rng.choice(["a.org", "b.com", "c.net", "d.example.com"]), rng.choice(["en", "es", "fr"])) for _ in range(60)])]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(25)]
+    group = {u: {u} for u in urls}
+    for a, b in links:
+        merged = group[a] | group[b]
+        group |= dict.fromkeys(merged, merged)
+
+    def rule(url):
+        host, path = url.split("://")[1].split("/", 1)
+        fits = [r for r in url_filter.DEFAULT_RULES if f".{host}".endswith(f".{r.host}") and f"/{path}".startswith(r.path)]
+        return max(fits, key=lambda r: len(r.name), default=None)
+
+    expected = []
+    for url in urls:
+        found = rule(url)
+        blocked = any(rule(u) and rule(u).verdict == "block" for u in group[url])
+        expected.append(found.verdict if found else "block" if blocked else "allow")
+    redirects = spark.createDataFrame(links, "url string, to string")
+    assert [v for *_, v in judged(spark, [page(u) for u in urls], redirects=redirects)] == expected
+
+
 def test_no_pages(spark):
     table = spark.createDataFrame([], "page_id long, url string, html string")
     assert url_filter.judge_urls(table).select(F.count("*")).first()[0] == 0

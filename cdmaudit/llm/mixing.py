@@ -2,8 +2,8 @@
 
 Every source gets a target number of words.  Each document is first copied as often as its expected
 number of copies makes certain; the rest is drawn.  Documents are ranked by their random odds
-divided by their inclusion odds, and the lowest ranks are taken until the source's remaining words
-are used up.  So the sample has a fixed size in words, and documents of higher weight come in more
+divided by their inclusion odds, and the lowest ranks that fit are taken until the source's remaining
+words are used up.  So the sample has a fixed size in words, and documents of higher weight come in more
 often.
 """
 
@@ -60,39 +60,77 @@ def _with_ranks(rows: DataFrame, most_copies: int) -> DataFrame:
 
 
 def _cuts(draws: DataFrame) -> DataFrame:
-    """For each source, the rank up to which its documents are taken, and the words still missing.
+    """For each source with more words in ``draws`` than its ``gap``, the rank up to which they fit.
 
-    Sums over bins of the rank find the bin in which the words run out; only the documents of that
-    bin are put in order.
+    ``left`` is what the documents up to this ``cut`` leave of the gap.  Sums over bins of the rank find
+    the bin in which the words run out; only the documents of that bin are put in order.
     """
-    need = draws.groupBy("source_no").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("need"))
-    ranked = draws.where("rank IS NOT NULL").withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
-    upto = Window.partitionBy("source_no").orderBy("bin")
-    earlier = upto.rowsBetween(Window.unboundedPreceding, -1)
+    binned = draws.withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
+    earlier = Window.partitionBy("source_no").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
-        ranked.groupBy("source_no", "bin")
+        binned.groupBy("source_no", "gap", "bin")
         .agg(F.sum("size").alias("words"), F.max("rank").alias("top"))
         .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
         .withColumn("top", F.coalesce(F.max("top").over(earlier), F.lit(-1.0)))
-        .join(need, "source_no")
-        .where("before <= need AND before + words > need")
-        .select("source_no", "bin", "before", "top", "need")
+        .where("before <= gap AND before + words > gap")
+        .select("source_no", "bin", "before", "top")
     )
     words = F.col("before") + F.sum("size").over(Window.partitionBy("source_no").orderBy("rank"))
+    fits = F.col("words") <= F.col("gap")
     return (
-        ranked.join(bins, ["source_no", "bin"])
+        binned.join(bins, ["source_no", "bin"])
         .withColumn("words", words)
         .groupBy("source_no")
         .agg(
-            F.coalesce(F.max(F.when(F.col("words") <= F.col("need"), F.col("rank"))), F.first("top")).alias("cut"),
-            (F.first("need") - F.coalesce(F.max(F.when(F.col("words") <= F.col("need"), F.col("words"))), F.first("before"))).alias("gap"),
+            F.coalesce(F.max(F.when(fits, F.col("rank"))), F.first("top")).alias("cut"),
+            (F.first("gap") - F.coalesce(F.max(F.when(fits, F.col("words"))), F.first("before"))).alias("left"),
         )
     )
 
 
-def _closing(draws: DataFrame, cuts: DataFrame) -> DataFrame:
+def _taken(steps: Column) -> Column:
+    """Whether one of a source's filling steps takes the document."""
+    return F.coalesce(
+        F.exists(steps, lambda s: (F.col("rank") > s["after"]) & (F.col("rank") <= s["upto"]) & (F.col("size") <= s["most"])), F.lit(False)
+    )
+
+
+def _filled(draws: DataFrame, scratch: Scratch, closeness: float) -> DataFrame:
+    """For each source, the ``steps`` that fill it, and the ``gap`` in words that they leave.
+
+    A step takes documents in order of rank until one doesn't fit.  The next one goes on behind it, with
+    documents that fit the gap.  A source is done when all of these are taken or its gap is small.
+    """
+    target, certain = F.first("target"), F.sum(F.col("copies") * F.col("size"))
+    state = draws.groupBy("source_no").agg(
+        target.alias("target"),
+        (target - certain).cast("double").alias("gap"),
+        F.lit(-1.0).alias("after"),
+        F.lit(True).alias("open"),
+        F.array().cast("array<struct<after:double,upto:double,most:double>>").alias("steps"),
+    )
+    state, number = scratch.save(state, "filling-0"), 0
+    ranked = draws.where("rank IS NOT NULL").select("source_no", "rank", "size")
+    while not state.where("open").isEmpty():
+        number += 1
+        fitting = ranked.join(state.where("open").select("source_no", "gap", "after"), "source_no").where("rank > after AND size <= gap")
+        step = F.struct("after", F.coalesce("cut", F.lit(1.0)).alias("upto"), F.col("gap").alias("most"))
+        gap = F.coalesce("left", F.when(F.col("open"), F.lit(0.0)), "gap")
+        state = state.join(_cuts(fitting), "source_no", "left").select(
+            "source_no",
+            "target",
+            gap.cast("double").alias("gap"),
+            F.greatest("after", F.coalesce("cut", "after")).alias("after"),
+            (F.col("left") > F.col("target") * closeness).alias("open"),
+            F.when(F.col("open"), F.array_append("steps", step)).otherwise(F.col("steps")).alias("steps"),
+        )
+        state = scratch.save(state.fillna(False, ["open"]), f"filling-{number}")
+    return state.select("source_no", "gap", "steps")
+
+
+def _closing(draws: DataFrame, filled: DataFrame) -> DataFrame:
     """For each source, the rank of one more document whose size best fits the missing words."""
-    left = draws.join(cuts, "source_no").where("rank > cut AND size > 0")
+    left = draws.join(filled, "source_no").where(F.col("rank").isNotNull() & (F.col("size") > 0) & ~_taken(F.col("steps")))
     miss = F.abs(F.col("size") - F.col("gap"))
     best = left.groupBy("source_no").agg(F.min(F.struct(miss.alias("miss"), "rank")).alias("best"))
     # Repeated rows have one rank and are taken together, if they still fit together.
@@ -112,6 +150,7 @@ def mix_sources(
     most_copies: int = 3,
     weight: Column | None = None,
     seed: int = 42,
+    closeness: float = 0.001,
 ) -> DataFrame:
     """How often each document goes into the mix.
 
@@ -120,7 +159,8 @@ def mix_sources(
     NULL: 0), ``source_size``, ``target`` (see ``source_targets``) and ``copies`` (0 to
     ``most_copies``).  ``weight`` is an optional non-negative expression over the columns of
     ``docs``: within a source, expected copies are in proportion to it.  NULL sources are one
-    source.  Draws are hashes of ``seed``, ``doc_id`` and ``text``, so reruns agree and rows that
+    source.  A document that doesn't fit the remaining words is passed over, until a source is within
+    ``closeness`` of its target or no document fits.  Draws are hashes of ``seed``, ``doc_id`` and ``text``, so reruns agree and rows that
     are equal in both are drawn together.
     """
     scratch = Scratch(docs.sparkSession, "mix")
@@ -142,12 +182,9 @@ def mix_sources(
         return _with_ranks(table.join(plan, source.eqNullSafe(F.col("planned_source"))), most_copies)
 
     ranked = planned(draws, F.col("source"))
-    cuts = scratch.save(_cuts(ranked), "cuts")
-    ends = scratch.save(cuts.join(_closing(ranked, cuts), "source_no", "left").select("source_no", "cut", "closing"), "ends")
-    # A source without a cut has room for all of its documents.
-    drawn = F.col("rank").isNotNull() & (
-        (F.col("rank") <= F.coalesce("cut", F.lit(1.0))) | F.coalesce(F.col("rank") == F.col("closing"), F.lit(False))
-    )
+    filled = _filled(ranked, scratch, closeness)
+    ends = scratch.save(filled.join(_closing(ranked, filled), "source_no", "left").select("source_no", "steps", "closing"), "ends")
+    drawn = F.col("rank").isNotNull() & (_taken(F.col("steps")) | F.coalesce(F.col("rank") == F.col("closing"), F.lit(False)))
     return (
         planned(rows, F.col("doc.source"))
         .join(ends, "source_no", "left")

@@ -25,6 +25,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KEYS_PER_BUCKET = 4
 MASK = (1 << 64) - 1
 CACHED_PIECES = 120_000
+LONGEST_CACHED = 48  # characters; text without spaces has long pieces, which seldom come back
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -143,6 +144,8 @@ class Encoder:
         ids = self.words.get(word)
         if ids is None:
             ids = self._lookup(word)
+            if len(word) > LONGEST_CACHED:
+                return ids
             if len(self.words) >= CACHED_PIECES // 4:
                 self.words.clear()
             self.words[word] = ids
@@ -155,6 +158,8 @@ class Encoder:
             ids = self.older.get(piece)
             if ids is None:
                 ids = self._lookup(" " + piece) if piece.isalpha() else self._plain(" " + piece)
+            if len(piece) > LONGEST_CACHED:
+                return ids
             if len(self.pieces) >= CACHED_PIECES:
                 self.older, self.pieces = self.pieces, {}
             self.pieces[piece] = ids

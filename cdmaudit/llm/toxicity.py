@@ -2,7 +2,7 @@
 
 Single words don't decide: an insult can be aimed at someone, denied or only reported.  A first
 transducer turns words into word classes; insults are learned from labelled documents, the closed
-classes are listed here.  Three more, composed into one, follow reported speech, negation and targets
+classes are listed here.  Four more, composed into one, follow intent, reported speech, negation and targets
 through the sentence and turn each insult or threat into the kind of clause it stands in.  The one for
 targets then reads the text once more from its end, for targets that follow.  Each kind has a weight,
 fitted to the labels, and the clauses of a text add up to its score.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, COMMA, STOP = "itynro,."
+INSULT, THREAT, TARGET, NEGATION, REPORT, FUTURE, INTENT, OTHER, COMMA, STOP = "itynrfwo,."
 
 # Closed word classes of English, German, French and Spanish.
 CLOSED_CLASSES = {
@@ -34,12 +34,17 @@ CLOSED_CLASSES = {
     " shoot shoots shot shooting strangle strangles strangled strangling"
     " töten töte tötest tötet tötete töteten getötet umbringen umbringe umbringst umbringt umgebracht umzubringen"
     " erschießen erschieße erschießt erschoss erschossen verprügeln verprügle verprügelst verprügelt verprügelte verprügelten"
-    " tuer tue tues tuons tuez tuent tuait tuant tué tuée tués tuées tuerai tuera tuerons tueront"
-    " frapper frappe frappes frappons frappez frappent frappait frappant frappé frappée frappés frappées frapperai frappera frapperons frapperont"
-    " égorger égorge égorges égorgeons égorgez égorgent égorgeait égorgeant égorgé égorgée égorgés égorgées égorgerai égorgera égorgerons égorgeront"
-    " matar mato matas mata matamos matan maté mató mataron matando matado mataré matará mataremos matarán"
-    " golpear golpeo golpeas golpea golpeamos golpean golpeé golpeó golpearon golpeando golpeado golpearé golpeará golpearemos golpearán"
-    " apuñalar apuñalo apuñalas apuñala apuñalamos apuñalan apuñalé apuñaló apuñalaron apuñalando apuñalado apuñalaré apuñalará apuñalaremos apuñalarán",
+    " tuer tue tues tuons tuez tuent tuait tuant tué tuée tués tuées"
+    " frapper frappe frappes frappons frappez frappent frappait frappant frappé frappée frappés frappées"
+    " égorger égorge égorges égorgeons égorgez égorgent égorgeait égorgeant égorgé égorgée égorgés égorgées"
+    " matar mato matas mata matamos matan maté mató mataron matando matado"
+    " golpear golpeo golpeas golpea golpeamos golpean golpeé golpeó golpearon golpeando golpeado"
+    " apuñalar apuñalo apuñalas apuñala apuñalamos apuñalan apuñalé apuñaló apuñalaron apuñalando apuñalado",
+    # Threats whose form is the future.
+    FUTURE: "tuerai tuera tuerons tueront frapperai frappera frapperons frapperont égorgerai égorgera égorgerons égorgeront"
+    " mataré matará mataremos matarán golpearé golpeará golpearemos golpearán apuñalaré apuñalará apuñalaremos apuñalarán",
+    INTENT: "will shall gonna going want wanna i'll you'll he'll she'll we'll they'll werde wirst wird werden werdet"
+    " vais vas va allons allez vont veux voy vamos van quiero",
 }
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?\n]|[,;:]").findall
 STEM_LETTERS = 4
@@ -48,7 +53,7 @@ REACH = 3  # words that a negation covers
 # Kinds of clauses: an insult or threat that is plain, aimed, denied or reported.
 CLAUSES = {INSULT: "insult", "a": "aimed insult", "d": "denied insult", "q": "reported insult", THREAT: "threat", "b": "aimed threat", "e": "denied threat", "s": "reported threat"}
 # Weights before any labels are seen.
-PRIOR = {INSULT: 2.5, "a": 3.0, "d": 0.5, "q": 0.5, THREAT: 1.0, "b": 2.5, "e": 0.3, "s": 0.3}
+PRIOR = {INSULT: 2.5, "a": 3.0, "d": 0.5, "q": 0.5, THREAT: 1.0, "b": 4.0, "e": 0.3, "s": 0.3}
 PRIOR_BIAS = -2.0
 
 
@@ -95,16 +100,24 @@ def target_grammar() -> Transducer:
     )
 
 
+def intent_grammar() -> Transducer:
+    """Violent verbs threaten in the future tense or after a word of intent in their clause; else they tell or report."""
+    return Transducer(
+        {(0, THREAT): (0, OTHER), (0, INTENT): (1, OTHER), (1, INTENT): (1, OTHER), (1, COMMA): (0, COMMA), (1, STOP): (0, STOP)}
+        | {(state, FUTURE): (state, THREAT) for state in (0, 1)}
+    )
+
+
 def clause_grammar() -> Transducer:
-    """Reported speech lasts to the end of the sentence, a negation for a few words, a target for its clause."""
+    """Intent lasts to the end of its clause.  Reported speech lasts to the end of the sentence, a negation for a few words, a target for its clause."""
     reported = {(0, REPORT): (1, REPORT), (1, STOP): (0, STOP), (1, INSULT): (1, "q"), (1, THREAT): (1, "s")}
     denied = {(0, NEGATION): (REACH, NEGATION)}
     for left in range(1, REACH + 1):
         denied |= {(left, x): (left - 1, x) for x in (TARGET, REPORT, OTHER, "q", "s")}
         denied |= {(left, x): (0, x) for x in (COMMA, STOP)}
         denied |= {(left, INSULT): (left - 1, "d"), (left, THREAT): (left - 1, "e"), (left, NEGATION): (REACH, NEGATION)}
-    symbols = INSULT + THREAT + TARGET + NEGATION + REPORT + OTHER + COMMA + STOP
-    return Transducer(reported).then(Transducer(denied), symbols).then(target_grammar(), symbols)
+    symbols = INSULT + THREAT + TARGET + NEGATION + REPORT + FUTURE + INTENT + OTHER + COMMA + STOP
+    return intent_grammar().then(Transducer(reported), symbols).then(Transducer(denied), symbols).then(target_grammar(), symbols)
 
 
 class _WordClasses(dict):
@@ -136,7 +149,7 @@ class ToxicityModel:
 
         def count(text: str | None) -> list[int]:
             symbols = list(map(classes.__getitem__, TOKEN((text or "").lower())))
-            if INSULT not in symbols and THREAT not in symbols:
+            if not {INSULT, THREAT, FUTURE} & set(symbols):
                 return [0] * len(CLAUSES)
             written = grammar.write(symbols)
             if INSULT in written or THREAT in written:
@@ -190,6 +203,9 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray, pull: float = 0.01, steps
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
         w = w - rate * (x.T @ (p - toxic) / len(x) + pull * (w - prior))
+    # One clause of a kind that no label covers, if toxic by the prior weights, scores as with these.
+    alone = prior[:-1] * math.log(2) + PRIOR_BIAS
+    w[:-1] = np.where(counts.any(axis=0) | (alone < 0), w[:-1], (alone - w[-1]) / math.log(2))
     # A clause may speak for toxicity more or less, but never against it.
     return dict(zip(CLAUSES, np.maximum(w[:-1], 0).tolist())), float(w[-1])
 

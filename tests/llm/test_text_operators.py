@@ -289,9 +289,10 @@ def test_toxicity_is_learned_from_labels(spark):
     labels = spark.createDataFrame([*enumerate(marks), (None, 1), (3, None)], "doc_id long, toxic int")
     model = toxicity.learn_toxicity(docs, labels)
     assert "blarg" in model.insults and "zorg" in model.stems and not model.insults & set(words)
-    fresh = documents(spark, [text(0), text(1), text(1, ["zorgrim"]), "", None])
+    # No label covers a threat; the last one is made up for the test.
+    fresh = documents(spark, [text(0), text(1), text(1, ["zorgrim"]), "", None, text(0) + ". I will kill you"])
     scores = [r[0] for r in fresh.withColumn("s", toxicity.score_column("text", model)).orderBy("doc_id").select("s").collect()]
-    assert [s >= 0.5 for s in scores] == [False, True, True, False, False]
+    assert [s >= 0.5 for s in scores] == [False, True, True, False, False, True]
     assert no_documents(spark).select(toxicity.score_column("text", model)).count() == 0
 
 

@@ -9,7 +9,7 @@ of the rest are compared in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmaudit.llm.scratch import Scratch
@@ -42,7 +42,7 @@ def _rarity(texts: DataFrame) -> Column:
 
 
 def _with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """Add the number of distinct words ``n``, a ``sketch`` of them and the ``prefix``.
+    """Add the distinct ``words`` as numbers, how many they are, ``n``, a ``sketch`` of them and the ``prefix``.
 
     A word's number consists of the rarity of its bin and the rest of its hash, so that numbers are as
     distinct as the hashes and sort by rarity.  In the sketch, each word flips one bit.
@@ -61,66 +61,87 @@ def _with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFra
     n = F.size("words")
     return ordered.select(
         *lines.columns,
+        "words",
         n.alias("n"),
         F.aggregate("words", F.lit(0).cast("long"), flip).alias("sketch"),
         F.slice("words", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1).alias("prefix"),
     )
 
 
-def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ids of lines that may be similar, from their prefixes."""
-    # Both sides of the join read one shuffle.
-    prefixes = lines.select("id", "n", "sketch", F.posexplode("prefix").alias("place", "word")).repartition("word")
-    left = prefixes.select("word", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "sketch", "place")])
-    right = prefixes.select("word", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "sketch", "place")])
-    # The words that two sets must share to be similar.  They all stand at or after the first one.
-    needed = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-9
-    possible = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+def _prefixes(lines: DataFrame) -> DataFrame:
+    """One row per line and prefix word."""
+    return lines.select("id", "first", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """The rows as one side of a self-join: all columns get its name in front."""
+    return rows.select(*[F.col(c).alias(f"{side}_{c}") for c in rows.columns])
+
+
+def _needed(similarity: float) -> Column:
+    """How many words the lines ``a`` and ``b`` must share to be similar."""
+    return (F.col("a_n") + F.col("b_n")) * (similarity / (1 + similarity)) - 1e-9
+
+
+def _possible(similarity: float) -> Column:
+    """Whether lengths, places of the shared word and sketches let ``a`` and ``b`` be similar."""
+    # The shared words all stand at or after the first one.
+    after = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
     # Every bit in which the sketches differ stands for a word that only one of the lines has.
-    apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
-    return (
-        left.join(right, "word")
-        .where((F.col("id_a") < F.col("id_b")) & (possible >= needed) & (F.col("n_a") + F.col("n_b") - apart >= 2 * needed))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        .distinct()
-    )
+    apart = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch")))
+    return (after >= _needed(similarity)) & (F.col("a_n") + F.col("b_n") - apart >= 2 * _needed(similarity))
+
+
+def _with_partner(lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``id`` of each line that may be similar to another one.
+
+    A line's search ends at the first such partner, so a large group of near copies gives one row per
+    line and prefix word, not one per pair.
+    """
+    prefixes = _prefixes(lines)
+    other = (F.col("a_word") == F.col("b_word")) & (F.col("a_id") != F.col("b_id")) & _possible(similarity)
+    return _side(prefixes, "a").join(_side(prefixes, "b"), other, "left_semi").select(F.col("a_id").alias("id")).distinct()
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The ``later`` ids of the pairs whose lines have that similarity, compared in full."""
-    words_a, words_b = F.array_distinct(_words(F.col("line_a"))), F.array_distinct(_words(F.col("line_b")))
-    shared = F.size(F.array_intersect(words_a, words_b))
+    """The ``id`` of each line that is similar to its ``earlier`` one, by all their words.
+
+    Words count as equal if 56 bits of their hashes and their rarity are.
+    """
+    words = lines.select("id", "n", "words")
+    similar = F.size(F.array_intersect("a_words", "b_words")) >= _needed(similarity)
     return (
-        pairs.join(lines.select(F.col("id").alias("earlier"), F.col("line").alias("line_a")), "earlier")
-        .join(lines.select(F.col("id").alias("later"), F.col("line").alias("line_b")), "later")
-        .where(shared >= (F.size(words_a) + F.size(words_b)) * (similarity / (1 + similarity)) - 1e-9)
-        .select("later")
+        pairs.join(_side(words, "a"), F.col("id") == F.col("a_id"))
+        .join(_side(words, "b"), F.col("earlier") == F.col("b_id"))
+        .where(similar)
+        .select("id")
         .distinct()
     )
 
 
-def _resembling(candidates: DataFrame, lines: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
-    """Ids, in ``later``, of the lines that have a similar line ``first`` seen before them.
+def _resembling(lines: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
+    """The ``id`` of each line with a similar one ``first`` seen before it.
 
-    Each line is compared with the earliest of its candidates, then only those still open with the
-    others.  So most lines of a large group of near copies are compared in full only once.
+    Each line is compared with the earliest line that shares a prefix word.  That settles most lines of
+    a group of near copies with one comparison each.  Only those still open are then compared with
+    every earlier line that may be similar.
     """
-    first = lines.select("id", "first")
-    a_later = F.col("first_a") > F.col("first_b")
+    later = F.col("b_first") < F.col("a_first")
+    prefixes = _prefixes(lines)
+    head = F.min(F.struct(*[F.col(f"a_{c}").alias(f"b_{c}") for c in ("first", "id", "n", "sketch", "place")]))
+    heads = _side(prefixes, "a").withColumn("head", head.over(Window.partitionBy("a_word"))).select("*", "head.*")
+    nearest = F.min(F.struct("b_first", "b_id"))["b_id"].alias("earlier")
+    earliest = heads.where(later & _possible(similarity)).groupBy(F.col("a_id").alias("id")).agg(nearest)
+    settled = scratch.save(_confirmed(earliest, lines, similarity), "resembling-earliest")
+
+    still_open = prefixes.join(settled, "id", "left_anti")
     pairs = (
-        candidates.join(first.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
-        .join(first.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b")
-        .select(
-            F.when(a_later, F.col("a")).otherwise(F.col("b")).alias("later"),
-            F.when(a_later, F.col("b")).otherwise(F.col("a")).alias("earlier"),
-            F.least("first_a", "first_b").alias("first"),
-        )
+        _side(still_open, "a")
+        .join(_side(prefixes, "b"), (F.col("a_word") == F.col("b_word")) & later & _possible(similarity))
+        .select(F.col("a_id").alias("id"), F.col("b_id").alias("earlier"))
+        .distinct()
     )
-    pairs = scratch.save(pairs, "pairs")
-    earliest = pairs.groupBy("later").agg(F.min(F.struct("first", "earlier")).alias("best")).select("later", "best.earlier")
-    found = scratch.save(_confirmed(earliest, lines, similarity), "resembling-earliest")
-    others = _confirmed(pairs.join(found, "later", "left_anti").select("later", "earlier"), lines, similarity)
-    return found.unionByName(others)
+    return settled.unionByName(_confirmed(scratch.save(pairs, "pairs"), lines, similarity))
 
 
 def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -145,19 +166,21 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         .withColumn("position", document * F.lit(1 << 61).cast("decimal(19,0)") + within)
         .withColumns({"hash": F.xxhash64("line"), "hash_2": F.xxhash64(F.lit(1), "line")})
     )
+    rarity = _rarity(docs)
     distinct = (
-        _with_prefix(lines.select(*key, "position", "line"), _rarity(docs), similarity)
+        _with_prefix(lines.select(*key, "position", "line"), rarity, similarity)
         .groupBy(*key, "n", "sketch", "prefix")
         .agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("copies"))
         .withColumn("id", F.monotonically_increasing_id())
     )
     distinct = scratch.save(distinct, "lines")
 
-    candidates = scratch.save(_candidates(distinct, similarity), "candidates")
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct.select("id", "first", *key), "id")
-    compared = lines.select(*key, "position", "line").join(involved, key).where("position = first")
-    compared = scratch.save(compared.select("id", "first", "line"), "compared")
-    later = _resembling(candidates, compared, scratch, similarity).select(F.col("later").alias("id"), F.lit(True).alias("resembles"))
+    # Only lines that may have a partner are compared by all their words.
+    possible = scratch.save(_with_partner(distinct, similarity), "with-partner")
+    possible = scratch.save(distinct.join(possible, "id", "left_semi").select("id", "first", *key), "possible")
+    compared = _with_prefix(lines.select(*key, "position", "line").join(possible, key).where("position = first"), rarity, similarity)
+    compared = scratch.save(compared.select("id", "first", "n", "sketch", "prefix", "words"), "compared")
+    later = scratch.save(_resembling(compared, scratch, similarity), "resembling").withColumn("resembles", F.lit(True))
 
     known = distinct.select("id", "first", "copies", *key).join(later, "id", "left").where("resembles OR copies > 1")
     repeated = (

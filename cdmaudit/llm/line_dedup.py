@@ -73,34 +73,30 @@ def _prefixes(lines: DataFrame) -> DataFrame:
     return lines.select("id", "first", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
 
 
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    """The rows as one side of a self-join: all columns get its name in front."""
-    return rows.select(*[F.col(c).alias(f"{side}_{c}") for c in rows.columns])
-
-
 def _needed(similarity: float) -> Column:
     """How many words the lines ``a`` and ``b`` must share to be similar."""
-    return (F.col("a_n") + F.col("b_n")) * (similarity / (1 + similarity)) - 1e-9
+    return (F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9
 
 
 def _possible(similarity: float) -> Column:
     """Whether lengths, places of the shared word and sketches let ``a`` and ``b`` be similar."""
     # The shared words all stand at or after the first one.
-    after = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    after = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     # Every bit in which the sketches differ stands for a word that only one of the lines has.
-    apart = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch")))
-    return (after >= _needed(similarity)) & (F.col("a_n") + F.col("b_n") - apart >= 2 * _needed(similarity))
+    apart = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    return (after >= _needed(similarity)) & (F.col("a.n") + F.col("b.n") - apart >= 2 * _needed(similarity))
 
 
 def _with_partner(lines: DataFrame, similarity: float) -> DataFrame:
     """The ``id`` of each line that may be similar to another one.
 
     A line's search ends at the first such partner, so a large group of near copies gives one row per
-    line and prefix word, not one per pair.
+    line and prefix word, not one per pair.  Both sides of the join read one shuffle if the columns of
+    ``lines`` start with those that ``_prefixes`` keeps, in its order.
     """
     prefixes = _prefixes(lines)
-    other = (F.col("a_word") == F.col("b_word")) & (F.col("a_id") != F.col("b_id")) & _possible(similarity)
-    return _side(prefixes, "a").join(_side(prefixes, "b"), other, "left_semi").select(F.col("a_id").alias("id")).distinct()
+    other = (F.col("a.word") == F.col("b.word")) & (F.col("a.id") != F.col("b.id")) & _possible(similarity)
+    return prefixes.alias("a").join(prefixes.alias("b"), other, "left_semi").select("id").distinct()
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -109,12 +105,13 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFra
     Words count as equal if 56 bits of their hashes and their rarity are.
     """
     words = lines.select("id", "n", "words")
-    similar = F.size(F.array_intersect("a_words", "b_words")) >= _needed(similarity)
+    similar = F.size(F.array_intersect("a.words", "b.words")) >= _needed(similarity)
     return (
-        pairs.join(_side(words, "a"), F.col("id") == F.col("a_id"))
-        .join(_side(words, "b"), F.col("earlier") == F.col("b_id"))
+        pairs.alias("pair")
+        .join(words.alias("a"), F.col("pair.id") == F.col("a.id"))
+        .join(words.alias("b"), F.col("pair.earlier") == F.col("b.id"))
         .where(similar)
-        .select("id")
+        .select("pair.id")
         .distinct()
     )
 
@@ -126,19 +123,18 @@ def _resembling(lines: DataFrame, scratch: Scratch, similarity: float) -> DataFr
     a group of near copies with one comparison each.  Only those still open are then compared with
     every earlier line that may be similar.
     """
-    later = F.col("b_first") < F.col("a_first")
+    later = F.col("b.first") < F.col("a.first")
     prefixes = _prefixes(lines)
-    head = F.min(F.struct(*[F.col(f"a_{c}").alias(f"b_{c}") for c in ("first", "id", "n", "sketch", "place")]))
-    heads = _side(prefixes, "a").withColumn("head", head.over(Window.partitionBy("a_word"))).select("*", "head.*")
-    nearest = F.min(F.struct("b_first", "b_id"))["b_id"].alias("earlier")
-    earliest = heads.where(later & _possible(similarity)).groupBy(F.col("a_id").alias("id")).agg(nearest)
+    head = F.min(F.struct("first", "id", "n", "sketch", "place")).over(Window.partitionBy("word"))
+    nearest = F.min(F.struct("b.first", "b.id"))["id"].alias("earlier")
+    earliest = prefixes.alias("a").withColumn("b", head).where(later & _possible(similarity)).groupBy("a.id").agg(nearest)
     settled = scratch.save(_confirmed(earliest, lines, similarity), "resembling-earliest")
 
     still_open = prefixes.join(settled, "id", "left_anti")
     pairs = (
-        _side(still_open, "a")
-        .join(_side(prefixes, "b"), (F.col("a_word") == F.col("b_word")) & later & _possible(similarity))
-        .select(F.col("a_id").alias("id"), F.col("b_id").alias("earlier"))
+        still_open.alias("a")
+        .join(prefixes.alias("b"), (F.col("a.word") == F.col("b.word")) & later & _possible(similarity))
+        .select("a.id", F.col("b.id").alias("earlier"))
         .distinct()
     )
     return settled.unionByName(_confirmed(scratch.save(pairs, "pairs"), lines, similarity))
@@ -171,7 +167,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         _with_prefix(lines.select(*key, "position", "line"), rarity, similarity)
         .groupBy(*key, "n", "sketch", "prefix")
         .agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("id", F.monotonically_increasing_id())
+        .select(F.monotonically_increasing_id().alias("id"), "first", "n", "sketch", "prefix", "copies", *key)
     )
     distinct = scratch.save(distinct, "lines")
 

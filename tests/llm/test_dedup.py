@@ -198,6 +198,20 @@ def test_repeated_lines_equal_brute_force(spark):
     assert found == brute_repeated(texts)
 
 
+def test_lines_with_a_partner_are_found_by_one_shuffle_of_prefixes(spark):
+    lines = [(i, i, 5, 0, [i % 9, 50 + i]) for i in range(90)] + [(90, 90, 5, 0, [99])]
+    table = spark.createDataFrame(lines, "id long, first long, n int, sketch long, prefix array<long>")
+    table = Scratch(spark, "one-shuffle").save(table, "lines")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = line_dedup._with_partner(table, 0.8)
+        assert {r.id for r in found.collect()} == set(range(90))
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_repeated_lines_of_odd_rows_and_of_none(spark):
     rows = line_dedup.find_repeated_lines(odd_documents(spark, extra="line")).collect()
     assert len(rows) == len(ODD_ROWS)

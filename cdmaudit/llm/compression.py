@@ -153,13 +153,12 @@ def with_verdict(measured: DataFrame, bands: Bands, name: str = "statistics") ->
     )
 
 
-def learn_bands(docs: DataFrame, labels: DataFrame) -> Bands:
+def learn_bands(measured: DataFrame, labels: DataFrame, name: str = "statistics") -> Bands:
     """Bands from all documents that ``labels`` marks with quality 1 and that pass the base rules.
 
-    Texts are measured where they lie; only their lengths and ratios meet the labels.  Without such
-    documents, the bands for prose are returned.
+    ``measured`` has ``doc_id`` and the statistics of each text.  Store it first if it is used again, so
+    that texts are compressed once.  Without good documents, the bands for prose are returned.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    measured = with_verdict(with_statistics(docs.select("doc_id", "text")), PROSE).where("NOT base_failed")
-    measured = measured.select("doc_id", "statistics.bytes", "statistics.ratio", "statistics.chunk_low", "statistics.chunk_high")
-    return fit_bands(measured.join(good, "doc_id"))
+    passed = with_verdict(measured.select("doc_id", name), PROSE, name).where("NOT base_failed")
+    return fit_bands(passed.select("doc_id", *[f"{name}.{c}" for c in ("bytes", "ratio", "chunk_low", "chunk_high")]).join(good, "doc_id"))

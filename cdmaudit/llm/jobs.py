@@ -22,6 +22,7 @@ from cdmaudit.llm import (
     toxicity,
     url_filter,
 )
+from cdmaudit.llm.scratch import Scratch
 from cdmaudit.sources import fs
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -44,9 +45,10 @@ def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 def compression_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the base rules and the compression bands, with their statistics."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    bands = compression.learn_bands(docs, _table(spark, folder, "labels"))
-    return compression.with_verdict(compression.with_statistics(docs), bands).select(
+    measured = compression.with_statistics(_table(spark, folder, "documents").select("doc_id", "text"))
+    measured = Scratch(spark, "compression").save(measured.drop("text"), "statistics")
+    bands = compression.learn_bands(measured, _table(spark, folder, "labels"))
+    return compression.with_verdict(measured, bands).select(
         "doc_id",
         "statistics.n_words",
         "statistics.word_chars",

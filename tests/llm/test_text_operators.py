@@ -63,14 +63,14 @@ def test_noise_at_the_end_of_a_long_text_is_found(spark):
 
 def test_bands_without_good_documents_are_those_for_prose(spark):
     labels = spark.createDataFrame([(1, 0), (None, 1)], "doc_id long, quality int")
-    assert compression.learn_bands(odd_documents(spark), labels) == compression.PROSE
+    assert compression.learn_bands(compression.with_statistics(odd_documents(spark)), labels) == compression.PROSE
     assert compression.fit_bands(compression.with_statistics(no_documents(spark)).select("statistics.*")) == compression.PROSE
 
 
 def test_few_long_documents_count_among_many_short_ones(spark):
     words = "transform(sequence(1, if(id < 42, 1000, 12)), i -> hex(crc32(concat(id, '-', i))))"
     docs = spark.range(30_000).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
-    bands = compression.learn_bands(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    bands = compression.learn_bands(compression.with_statistics(docs), docs.selectExpr("doc_id", "1 AS quality"))
     assert 13.25 in bands.log_bytes  # the class of 2 ** 13 bytes and more
 
 

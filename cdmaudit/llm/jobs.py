@@ -64,8 +64,12 @@ def compression_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix of sources takes."""
-    mixed = mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    """How many words of each document the mix of sources takes.
+
+    Longer texts hold more connected context, so the odds of a document grow with the logarithm of its length.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = mixing.mix_sources(docs, weight=F.log2(F.length("text") + 1))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdmaudit.llm.scratch import Scratch
+
 INSULT, THREAT, TARGET, NEGATION, REPORT, FUTURE, INTENT, OTHER, COMMA, STOP = "itynrfwo,."
 
 # Closed word classes of English, German, French and Spanish.
@@ -213,15 +215,17 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray, pull: float = 0.01, steps
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> ToxicityModel:
     """Learn from about ``most_rows`` of the documents that ``labels`` marks as toxic or not.
 
-    The sample takes ids by their hash.  The driver gets the learned words and, for each document of
-    the sample, its label and clause counts.  Rows without a text or a label are left out.  Without
-    labels of both kinds, no insult is known and the prior weights hold.
+    The sample takes ids by their hash and is stored, so that ``docs`` is read once.  The driver gets the
+    learned words and, for each document of the sample, its label and clause counts.  Rows without a
+    text or a label are left out.  Without labels of both kinds, no insult is known and the prior
+    weights hold.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total = known.count()
     if total > most_rows:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < most_rows)
     sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(known, "doc_id").select("text", "toxic")
+    sample = Scratch(docs.sparkSession, "toxicity").save(sample, "sample")
     insults, stems = learn_insults(sample)
     if not insults and not stems:
         return ToxicityModel(insults, stems)

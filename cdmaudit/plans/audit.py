@@ -205,8 +205,10 @@ def reconcile_records(lake: Lake, old: str, new: str) -> DataFrame:
         def of(label: str, value: Column) -> Column:
             return F.max(F.when(F.col(DB) == label, value))
 
-        records = events.where(F.col(key).isNotNull()).groupBy(key).agg(
-            of(old, content).alias("old"), of(new, content).alias("new"), F.min(_of(new, date)).alias("date")
+        # Ids hardly repeat, so grouping them where they are read would only sort whole input files.
+        rows = events.where(F.col(key).isNotNull()).select(key, DB, date, content.alias("content")).repartition(key)
+        records = rows.groupBy(key).agg(
+            of(old, F.col("content")).alias("old"), of(new, F.col("content")).alias("new"), F.min(_of(new, date)).alias("date")
         )
         latest = events.where(F.col(DB) == old).agg(F.max(date).alias("latest"))
         dropped, added = F.col("new").isNull(), F.col("old").isNull()

@@ -53,8 +53,11 @@ def concept_moves(lake: Lake, old: str, new: str, min_count: int = 5) -> DataFra
         records = (
             lake.table(name)
             .where(F.col(key).isNotNull())
+            .select(key, DB, row.alias("row"))
+            # Ids hardly repeat, so grouping them where they are read would only sort whole input files.
+            .repartition(key)
             .groupBy(key)
-            .agg(F.max(F.when(F.col(DB) == old, row)).alias("old"), F.max(F.when(F.col(DB) == new, row)).alias("new"))
+            .agg(F.max(F.when(F.col(DB) == old, F.col("row"))).alias("old"), F.max(F.when(F.col(DB) == new, F.col("row"))).alias("new"))
             .where("old IS NOT NULL AND new IS NOT NULL AND NOT old.concept <=> new.concept")
         )
         counts = records.groupBy(F.col("old.concept").alias("concept_id_old"), F.col("new.concept").alias("concept_id_new"))

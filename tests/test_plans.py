@@ -37,3 +37,10 @@ def test_release_filter_and_pruning_reach_the_scan(spark, data_dir):
 def test_null_profile_scans_once(spark, data_dir):
     plan = plan_of(runs.null_profile(spark, f"{data_dir}/sf0.001"))
     assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["reconcile_records", "concept_moves"])
+def test_records_are_grouped_only_after_the_shuffle(spark, data_dir, name):
+    plan = plan_of(getattr(runs, name)(spark, f"{data_dir}/sf0.001")).splitlines()
+    shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(measurement_id" in line]
+    assert shuffled and not any("Aggregate" in below for below in shuffled)

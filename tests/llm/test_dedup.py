@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import time
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cdmaudit.llm import exact_dedup, line_dedup, simhash
 from cdmaudit.llm.components import connected_components
@@ -212,6 +214,20 @@ def test_lines_with_a_partner_are_found_by_one_shuffle_of_prefixes(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffles()
+    stored = Scratch(spark, "no-shuffles").save(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < deadline:  # Spark deletes them in the background
+        time.sleep(0.1)
+    assert shuffles() <= before
+    assert stored.count() == 7
+
+
 def test_repeated_lines_of_odd_rows_and_of_none(spark):
     rows = line_dedup.find_repeated_lines(odd_documents(spark, extra="line")).collect()
     assert len(rows) == len(ODD_ROWS)
@@ -221,7 +237,5 @@ def test_repeated_lines_of_odd_rows_and_of_none(spark):
 
 
 def test_text_without_its_repeated_lines(spark):
-    from pyspark.sql import functions as F
-
     table = spark.createDataFrame([("a\nb\nc", [0, 2]), (PROSE, [])], "text string, places array<int>")
     assert [r[0] for r in table.select(line_dedup.without_lines(F.col("text"), F.col("places"))).collect()] == ["b", PROSE]

@@ -9,6 +9,10 @@ of the rest are compared in full.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +21,14 @@ from cdmaudit.llm.scratch import Scratch
 SPACES = r"[\x20\x09-\x0D]+"
 RARITY_BITS = 20
 RARITY_BINS = 1 << RARITY_BITS
+WIDE_SKETCH = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
 
 
 def _words(line: Column) -> Column:
     """Words of a line that has one; words end at ASCII white space."""
-    return F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), SPACES)
+    # Splitting at a single character needs no regular expression and takes a third of the time.
+    plain = ~(line.rlike(r"[\x09-\x0D]") | line.contains("  ") | line.startswith(" ") | line.endswith(" "))
+    return F.when(plain, F.split(line, " ")).otherwise(F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), SPACES))
 
 
 def _bin(word_hash: Column) -> Column:
@@ -34,11 +41,12 @@ def _rarity(texts: DataFrame) -> Column:
     The counts cover all texts.  They are kept by bin, so that every task can hold them however many
     words there are; a rare word that shares its bin with a frequent one only comes later in its lines.
     """
-    counts = texts.select(F.explode(F.split("text", SPACES)).alias("word")).groupBy(_bin(F.xxhash64("word")).alias("id")).count()
+    words = texts.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(_words(F.col("line"))).alias("word"))
+    counts = words.groupBy(_bin(F.xxhash64("word")).alias("id")).count()
     level = F.coalesce(F.floor(2 * F.log2("count")), F.lit(0)).cast("tinyint")
     bins = texts.sparkSession.range(RARITY_BINS).join(counts, "id", "left").select(F.struct("id", level.alias("level")).alias("bin"))
     levels = bins.agg(F.to_json(F.sort_array(F.collect_list("bin"))["level"])).first()[0]
-    return F.from_json(F.lit(levels), "array<tinyint>")
+    return F.from_json(F.lit(levels), "array<bigint>")
 
 
 def _with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
@@ -49,7 +57,8 @@ def _with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFra
     """
 
     def number(word_hash: Column) -> Column:
-        rare = F.element_at(rarity, (_bin(word_hash) + 1).cast("int")).cast("long")
+        # Arrays that can't hold a NULL are sorted as plain numbers.
+        rare = F.coalesce(F.get(rarity, _bin(word_hash).cast("int")), F.lit(0).cast("long"))
         return F.shiftleft(rare, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
     def flip(sketch: Column, word: Column) -> Column:
@@ -68,9 +77,26 @@ def _with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFra
     )
 
 
-def _prefixes(lines: DataFrame) -> DataFrame:
+def _with_wide_sketch(lines: DataFrame) -> DataFrame:
+    """The lines with a sketch of 256 bits in four columns, without their ``words``.
+
+    In 64 bits, long lines look alike whatever their words are.
+    """
+    word = F.col("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(word, 2).bitwiseAND(F.lit(63)).cast("int"))
+    flips = (F.when(word.bitwiseAND(F.lit(3)) == k, bit).otherwise(F.lit(0).cast("long")) for k in range(len(WIDE_SKETCH)))
+    return (
+        lines.withColumn("row", F.monotonically_increasing_id())  # a line in two equal rows would cancel its own flips
+        .select("row", "id", "first", "n", "prefix", F.explode("words").alias("word"))
+        .groupBy("row", "id", "first", "n", "prefix")
+        .agg(*(F.bit_xor(flip).alias(name) for name, flip in zip(WIDE_SKETCH, flips, strict=True)))
+        .drop("row")
+    )
+
+
+def _prefixes(lines: DataFrame, sketch: Sequence[str] = ("sketch",)) -> DataFrame:
     """One row per line and prefix word."""
-    return lines.select("id", "first", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+    return lines.select("id", "first", "n", *sketch, F.posexplode("prefix").alias("place", "word"))
 
 
 def _needed(similarity: float) -> Column:
@@ -78,12 +104,12 @@ def _needed(similarity: float) -> Column:
     return (F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9
 
 
-def _possible(similarity: float) -> Column:
+def _possible(similarity: float, sketch: Sequence[str] = ("sketch",)) -> Column:
     """Whether lengths, places of the shared word and sketches let ``a`` and ``b`` be similar."""
     # The shared words all stand at or after the first one.
     after = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     # Every bit in which the sketches differ stands for a word that only one of the lines has.
-    apart = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    apart = reduce(add, (F.bit_count(F.col(f"a.{part}").bitwiseXOR(F.col(f"b.{part}"))) for part in sketch))
     return (after >= _needed(similarity)) & (F.col("a.n") + F.col("b.n") - apart >= 2 * _needed(similarity))
 
 
@@ -119,21 +145,24 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFra
 def _resembling(lines: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
     """The ``id`` of each line with a similar one ``first`` seen before it.
 
-    Each line is compared with the earliest line that shares a prefix word.  That settles most lines of
-    a group of near copies with one comparison each.  Only those still open are then compared with
-    every earlier line that may be similar.
+    Each line is compared with the earliest line that shares a prefix word and eight bits of the sketch.
+    Near copies often have these bits in common and unrelated lines rarely do, so that this settles most
+    lines of a group of near copies with one comparison each, also if their words are frequent elsewhere.
+    Only those still open are then compared with every earlier line that may be similar.
     """
-    later = F.col("b.first") < F.col("a.first")
-    prefixes = _prefixes(lines)
-    head = F.min(F.struct("first", "id", "n", "sketch", "place")).over(Window.partitionBy("word"))
+    possible = (F.col("b.first") < F.col("a.first")) & _possible(similarity, WIDE_SKETCH)
+    prefixes = _prefixes(scratch.save(_with_wide_sketch(lines), "wide-sketches"), WIDE_SKETCH)
+    start = (F.col("word").bitwiseAND(F.lit(7)) * 8).cast("int")
+    eighth = F.call_function("shiftrightunsigned", F.col(WIDE_SKETCH[0]), start).bitwiseAND(F.lit(0xFF))
+    head = F.min(F.struct("first", "id", "n", *WIDE_SKETCH, "place")).over(Window.partitionBy("word", eighth))
     nearest = F.min(F.struct("b.first", "b.id"))["id"].alias("earlier")
-    earliest = prefixes.alias("a").withColumn("b", head).where(later & _possible(similarity)).groupBy("a.id").agg(nearest)
+    earliest = prefixes.alias("a").withColumn("b", head).where(possible).groupBy("a.id").agg(nearest)
     settled = scratch.save(_confirmed(earliest, lines, similarity), "resembling-earliest")
 
     still_open = prefixes.join(settled, "id", "left_anti")
     pairs = (
         still_open.alias("a")
-        .join(prefixes.alias("b"), (F.col("a.word") == F.col("b.word")) & later & _possible(similarity))
+        .join(prefixes.alias("b"), (F.col("a.word") == F.col("b.word")) & possible)
         .select("a.id", F.col("b.id").alias("earlier"))
         .distinct()
     )
@@ -175,7 +204,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     possible = scratch.save(_with_partner(distinct, similarity), "with-partner")
     possible = scratch.save(distinct.join(possible, "id", "left_semi").select("id", "first", *key), "possible")
     compared = _with_prefix(lines.select(*key, "position", "line").join(possible, key).where("position = first"), rarity, similarity)
-    compared = scratch.save(compared.select("id", "first", "n", "sketch", "prefix", "words"), "compared")
+    compared = scratch.save(compared.select("id", "first", "n", "prefix", "words"), "compared")
     later = scratch.save(_resembling(compared, scratch, similarity), "resembling").withColumn("resembles", F.lit(True))
 
     known = distinct.select("id", "first", "copies", *key).join(later, "id", "left").where("resembles OR copies > 1")

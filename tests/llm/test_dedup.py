@@ -3,7 +3,9 @@
 import hashlib
 import random
 import time
+from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pytest
@@ -214,6 +216,20 @@ def test_lines_with_a_partner_are_found_by_one_shuffle_of_prefixes(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_long_lines_that_share_one_word_are_no_candidates(spark):
+    rng = random.Random(5)
+    lines = []
+    for i in range(60):
+        words = [7, *sorted(rng.sample(range(1000, 1 << 50), 199))]
+        sketch = reduce(xor, (1 << (word & 63) for word in words))
+        lines.append((i, i, 200, sketch - (sketch >> 63 << 64), words[:41], words))
+    lines.append((60, 60, 200, lines[9][3], lines[9][4], lines[9][5]))
+    table = spark.createDataFrame(lines, "id long, first long, n int, sketch long, prefix array<long>, words array<long>")
+    scratch = Scratch(spark, "long-lines")
+    assert [r.id for r in line_dedup._resembling(table, scratch, 0.8).collect()] == [60]
+    assert spark.read.parquet(f"{scratch.root}/pairs").count() == 0
+
+
 def test_a_stored_table_leaves_no_shuffle_files(spark):
     def shuffles():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
